@@ -178,5 +178,10 @@ def frames_to_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "frames_to_daily_summary")
     topic = FileTopic(spark, f"{work}/topic")
     jobs.publish_frames(_table(spark, folder, "ticker_frames"), topic)
-    jobs.land_topic(topic.read_stream(), f"{work}/bronze", f"{work}/checkpoints/landing")
+    jobs.land_topic(
+        topic.read_stream(),
+        f"{work}/bronze",
+        f"{work}/checkpoints/landing",
+        writer_tasks=spark.sparkContext.defaultParallelism,
+    )
     return jobs.bronze_to_gold(spark, f"{work}/bronze", f"{work}/silver", derby_target(f"{work}/sql"))
