@@ -37,6 +37,13 @@ def windowed_means(
     return flatten_window(grouped).select("window_start", "window_end", "symbol", "avg_price")
 
 
+# Spark runs an extra batch without data whenever the watermark could evict state. Such a batch
+# emits nothing in update mode but takes a batch id and moves the late-row cut forward; the job
+# turns it off so that batch ``k`` is the k-th batch of records and its late-row cut is the
+# watermark from two batches back (greatest event time through batch ``k - 2``, minus the delay).
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def start_moving_average(
     records: DataFrame,
     sink: Callable[[DataFrame, int], None],
@@ -51,4 +58,14 @@ def start_moving_average(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    spark = records.sparkSession
+    previous = spark.conf.get(_NO_DATA_BATCHES, None)
+    spark.conf.set(_NO_DATA_BATCHES, "false")
+    try:
+        # The query copies the session's settings when it starts.
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(_NO_DATA_BATCHES)
+        else:
+            spark.conf.set(_NO_DATA_BATCHES, previous)
