@@ -10,7 +10,8 @@ import duckdb
 TABLES = ["ticks", "tick_topic", "bronze_lines", "ticker_frames", "alert_state"]
 
 
-def _norm(v):
+def _key(v):
+    """A sort key in which doubles are coarsely rounded, so nearly equal values sort together."""
     if v is None:
         return (0,)
     if isinstance(v, bool):
@@ -20,7 +21,7 @@ def _norm(v):
             return (2, "nan")
         if math.isinf(v):
             return (2, "inf" if v > 0 else "-inf")
-        return (3, float(f"{v:.10g}"))
+        return (3, float(f"{v:.6g}"))
     if isinstance(v, datetime.datetime):
         return (4, v.replace(tzinfo=None).isoformat())
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -28,19 +29,25 @@ def _norm(v):
     return (6, v)
 
 
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return _key(a) == _key(b)
+
+
 def canon(rows) -> list:
-    return sorted(tuple(_norm(x) for x in r) for r in rows)
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple(_key(x) for x in r))
 
 
 def assert_same_rows(actual, expected, label: str = "") -> None:
+    """Equal as multisets; doubles equal to a relative tolerance of 1e-9, NaN equal to NaN."""
     a, b = canon(actual), canon(expected)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_a = list(sa - sb)[:5]
-        only_b = list(sb - sa)[:5]
-        raise AssertionError(
-            f"{label}: {len(a)} rows vs {len(b)} expected; only actual {only_a}; only expected {only_b}"
-        )
+    assert len(a) == len(b), f"{label}: {len(a)} rows vs {len(b)} expected"
+    for x, y in zip(a, b):
+        if len(x) != len(y) or not all(_same(p, q) for p, q in zip(x, y)):
+            raise AssertionError(f"{label}: first difference {x} vs expected {y}")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
