@@ -143,6 +143,15 @@ def alert_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay.alert_replay(_table(spark, folder, "tick_topic"), _table(spark, folder, "alert_state"))
 
 
+def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The webhook messages of the replayed alerts: figures, message and payload per bucket and symbol."""
+    alerts = replay.alert_replay(_table(spark, folder, "tick_topic"), _table(spark, folder, "alert_state"))
+    return changes.alert_texts(alerts).select(
+        "bucket_start", "symbol", "partition", "offset", "trend", "price_text", "previous_text", "change_text",
+        "pct_text", "message", "payload",
+    )
+
+
 def alert_state_after(spark: SparkSession, folder: str) -> DataFrame:
     """Last reported price per symbol after the replay: the state a restarted job resumes from."""
     state = _table(spark, folder, "alert_state")
