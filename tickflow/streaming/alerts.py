@@ -68,7 +68,9 @@ class ReportedPrices:
 
 def compare_with_state(latest: DataFrame, state: DataFrame) -> DataFrame:
     """Latest record per symbol against the state's price: previous_price, diff, pct_change, trend."""
-    previous = broadcast_if_small(state.select("symbol", F.col("price_usd").alias("previous_price")))
+    previous = broadcast_if_small(
+        state.select("symbol", F.col("price_usd").alias("previous_price")), materialize=False
+    )
     return with_change(latest.join(previous, "symbol", "left"))
 
 
