@@ -19,6 +19,7 @@ def write_landing(folder, partition, lines):
             fh.write("\n".join(lines[i : i + 3]) + "\n")
 
 
+# Made-up landing lines for the test: a quoted price, an extra field and a truncated line among them.
 LINES = [
     '{"symbol": "BTC", "price_usd": 100.0, "timestamp": 1704067210, "ingest_time": "2024-01-01 00:00:11"}',
     '{"symbol": "BTC", "price_usd": 100.0, "timestamp": 1704067210, "ingest_time": "2024-01-01 00:00:11"}',
@@ -86,3 +87,15 @@ def test_tick_topic_publish_law(spark, sf001):
     assert published.columns == ["key", "value"]
     ticks = spark.read.parquet(f"{sf001}/ticks.parquet").drop("seq")
     assert_same_rows(decode_tick_records(published, keep=[]).collect(), ticks.collect(), "publish")
+
+
+def test_inferred_bronze_schema_turns_prices_into_text(spark, workdir):
+    from tickflow.sources.landing import read_bronze
+
+    landing = f"{workdir}/bronze"
+    write_landing(landing, 0, LINES)
+    inferred = read_bronze(spark, landing, infer_schema=True)
+    assert dict(inferred.dtypes)["price_usd"] == "string"
+    explicit = read_bronze(spark, landing)
+    assert dict(explicit.dtypes)["price_usd"] == "double"
+    assert explicit.count() == len(LINES)

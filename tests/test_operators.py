@@ -144,6 +144,7 @@ def test_price_changes_and_alert_texts(spark):
     assert start.payload.startswith('{"content":') and "BTC" in start.payload
 
 
+# Made-up exchange frames for the test, malformed ones included.
 ENVELOPES = [
     (1, '{"stream":"btcusdt@ticker","data":{"c":"42000.50","E":1704067200999}}', ("BTC", 42000.5, 1704067200)),
     (2, '{"stream":"ethusdt@ticker","data":{"e":"x","E":1704067201000,"c":"2300","C":9}}', ("ETH", 2300.0, 1704067201)),
@@ -237,3 +238,9 @@ def test_bronze_scan_ignores_text_prices(spark):
     )
     got = {r.line_no: (r.symbol, r.price_usd, r.timestamp, r.ingest_time) for r in records.scan_bronze_lines(lines).collect()}
     assert got == {0: ("A", None, 1, "t"), 1: ("A", 2.5, None, None), 2: (None, None, None, None)}
+
+
+def test_cleansing_steps_compose_to_the_silver_rule(spark):
+    df = ticks(spark, CLEANSE_ROWS)
+    stepwise = cleanse.positive_price(cleanse.drop_incomplete(df))
+    assert_same_rows(stepwise.collect(), cleanse.cleanse_silver(df).drop("event_time").collect(), "steps")

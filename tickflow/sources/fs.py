@@ -23,3 +23,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and everything under it. Callers pass only folders they created."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

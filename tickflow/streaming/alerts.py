@@ -25,7 +25,7 @@ from tickflow.operators.changes import alert_texts, with_change
 from tickflow.operators.replay import decode_topic, latest_record_per_symbol
 from tickflow.operators.sizing import broadcast_if_small
 from tickflow.schemas import ALERT_STATE_SCHEMA
-from tickflow.sources.fs import list_names
+from tickflow.sources.fs import delete_tree, list_names
 from tickflow.sources.webhook import deliver
 
 TRIGGER_INTERVAL = "30 seconds"
@@ -36,11 +36,16 @@ ALERT_COLUMNS = ["symbol", "price_usd", "timestamp", "previous_price", "diff", "
 
 
 class ReportedPrices:
-    """Last reported price per symbol, one Parquet version per batch that reported something."""
+    """Last reported price per symbol, one Parquet version per batch that reported something.
+
+    After writing a version, the versions this instance wrote earlier are removed except the one
+    before it, which a replay of the newest batch reads.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         return sorted(
@@ -64,6 +69,12 @@ class ReportedPrices:
 
     def write(self, batch_id: int, state: DataFrame) -> None:
         state.write.mode("overwrite").parquet(self._at(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        keep = set(self.versions()[-2:])
+        for version in [v for v in self._written if v not in keep]:
+            delete_tree(self.spark, self._at(version))
+            self._written.remove(version)
 
 
 def compare_with_state(latest: DataFrame, state: DataFrame) -> DataFrame:
