@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import changes, cleanse, daily, envelopes, latest, records, replay, windows
+from tickflow.operators import activity, changes, cleanse, daily, envelopes, latest, records, replay, windows
 from tickflow.plans import jobs
 from tickflow.session import run_folder, use_utc
 from tickflow.sources.jdbc import derby_target
@@ -84,6 +84,11 @@ def same_second_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return latest.same_second_ticks(_table(spark, folder, "ticks"))
 
 
+def symbol_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ticks per symbol and UTC event day, with the symbol's share of the day."""
+    return activity.symbol_activity(_table(spark, folder, "ticks"))
+
+
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and 30-second event-time bucket, the latest price against the previous report."""
     return changes.price_changes(_table(spark, folder, "ticks"))
