@@ -244,3 +244,50 @@ def test_cleansing_steps_compose_to_the_silver_rule(spark):
     df = ticks(spark, CLEANSE_ROWS)
     stepwise = cleanse.positive_price(cleanse.drop_incomplete(df))
     assert_same_rows(stepwise.collect(), cleanse.cleanse_silver(df).drop("event_time").collect(), "steps")
+
+
+def test_decoding_is_strict_about_json_types(spark):
+    # Made-up record values with fields of the wrong JSON type and trailing text.
+    values = [
+        b'{"symbol": 123, "price_usd": 1.5, "timestamp": 5, "ingest_time": ["a"]}',
+        b'{"symbol": "A", "price_usd": "NaN", "timestamp": 5, "ingest_time": "t"}',
+        b'{"symbol": "A", "price_usd": "Infinity"}',
+        b'{"symbol": "A", "price_usd": 2.0} trailing',
+        b'  {"symbol": "A", "price_usd": 2.0}  ',
+        b'{"symbol": "say \\"symbol\\": \\"x\\"", "price_usd": 3.0}',
+    ]
+    df = spark.createDataFrame([(i, 0, v) for i, v in enumerate(values)], "offset bigint, partition int, value binary")
+    got = {r.offset: (r.symbol, r.price_usd, r.timestamp, r.ingest_time) for r in records.decode_tick_records(df).collect()}
+    assert got[0] == (None, 1.5, 5, None)
+    assert got[1] == ("A", None, 5, "t")
+    assert got[2] == ("A", None, None, None)
+    assert got[3] == (None, None, None, None)
+    assert got[4] == ("A", 2.0, None, None)
+    assert got[5] == ('say "symbol": "x"', 3.0, None, None)
+
+
+def test_envelopes_need_a_text_stream_and_one_object(spark):
+    import datetime
+
+    # Made-up frames: a numeric stream name and an envelope followed by stray text.
+    frames = spark.createDataFrame(
+        [
+            (1, 0, datetime.datetime(2024, 1, 1), '{"stream": 5, "data": {"c": "1", "E": 1704067200000}}'),
+            (2, 0, datetime.datetime(2024, 1, 1), '{"stream": "ausdt@ticker", "data": {"c": "1", "E": 1704067200000}} x'),
+            (3, 0, datetime.datetime(2024, 1, 1), '{"stream": "ausdt@ticker", "data": {"c": "1", "E": 1704067200000}}'),
+        ],
+        "frame_id bigint, conn_id int, received_at timestamp, message string",
+    )
+    assert [r.frame_id for r in envelopes.normalize_envelopes(frames).collect()] == [3]
+    assert sorted(r.frame_id for r in envelopes.envelope_rejects(frames).collect()) == [1, 2]
+    assert [r.stream for r in envelopes.stream_symbols(frames).collect()] == ["ausdt@ticker"]
+
+
+def test_non_finite_prices_are_written_as_bare_tokens(spark):
+    df = ticks(spark, [(1, "A", float("nan"), 1, None), (2, "B", float("inf"), 2, None), (3, "C", float("-inf"), 3, None)])
+    texts = sorted(bytes(r.value).decode() for r in records.tick_records(df).collect())
+    assert texts == [
+        '{"symbol":"A","price_usd":NaN,"timestamp":1}',
+        '{"symbol":"B","price_usd":Infinity,"timestamp":2}',
+        '{"symbol":"C","price_usd":-Infinity,"timestamp":3}',
+    ]

@@ -12,13 +12,18 @@ from tickflow.functions.alerting import (
     trend,
     webhook_payload,
 )
-from tickflow.functions.codec import decode_tick_value, encode_tick_value, parse_tick_text
+from tickflow.functions.codec import (
+    encode_tick_value,
+    is_json_object_text,
+    json_field_is_text,
+    parse_tick_json,
+    typed_tick_fields,
+)
 from tickflow.functions.envelope import ingest_stamp, millis_to_seconds, price_from_text, symbol_from_stream
 from tickflow.functions.timekeys import event_day, event_time, ingest_day, instant_bucket, second_bucket
 
 __all__ = [
     "alert_message",
-    "decode_tick_value",
     "encode_tick_value",
     "event_day",
     "event_time",
@@ -27,7 +32,10 @@ __all__ = [
     "instant_bucket",
     "millis_to_seconds",
     "money_text",
-    "parse_tick_text",
+    "is_json_object_text",
+    "json_field_is_text",
+    "parse_tick_json",
+    "typed_tick_fields",
     "pct_change",
     "percent_text",
     "price_diff",

@@ -8,29 +8,64 @@ from pyspark.sql import functions as F
 from tickflow.schemas import TICK_FIELDS, TICK_SCHEMA
 
 
-def _null_tick() -> Column:
-    return F.lit(None).cast(TICK_SCHEMA)
+# One JSON object, nothing after it but blanks (Spark's parser would ignore trailing text).
+_WHOLE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
 
-def parse_tick_text(text: Column) -> Column:
-    """Parse JSON text into a ``struct<symbol, price_usd, timestamp, ingest_time>``.
+def is_json_object_text(text: Column) -> Column:
+    """The text is one JSON object with nothing after it but blanks (checked by shape, not parsed)."""
+    return text.rlike(_WHOLE_OBJECT)
 
-    Field order does not matter and extra fields are ignored. A field of the wrong JSON type is null
-    while the others keep their values (a quoted price is not a number). Text that is not one JSON
-    object gives all-null fields. ``NaN``, ``Infinity`` and ``-Infinity`` tokens are read as doubles.
+
+def json_field_is_text(text: Column, field: str) -> Column:
+    """The top-level ``field`` of a flat JSON object holds a JSON string (its value opens with a quote).
+
+    Spark's parser renders a number or object in a text field as its JSON text, and reads the texts
+    "NaN" and "Infinity" as doubles; this test tells those apart from genuine strings. Quotes inside
+    JSON strings are escaped, so the pattern cannot match text within a value.
+    """
+    return text.rlike(rf'"{field}"\s*:\s*"')
+
+
+def parse_tick_json(text: Column) -> Column:
+    """Spark's parse of tick JSON with the explicit schema (before the type checks of ``typed_tick_fields``)."""
+    return F.from_json(text, TICK_SCHEMA)
+
+
+def parse_fence() -> Column:
+    """A cheap non-deterministic column to add to the projection that parses JSON.
+
+    Spark does not push filters through a projection holding a non-deterministic expression. Without
+    it, a later ``where`` on a decoded field is pushed below the parse with the parse substituted
+    into its condition, and the optimizer then prunes that into one more parse per referenced field.
+    Refer to it with ``fence_holds`` so that column pruning keeps it.
     """
-    parsed = F.from_json(text, TICK_SCHEMA)
-    return F.when(parsed.isNull(), _null_tick()).otherwise(parsed)
+    return F.spark_partition_id()
+
+
+def fence_holds(fence: Column) -> Column:
+    """A condition that is always true but keeps the fence column referenced."""
+    return fence >= 0
 
 
-def decode_tick_value(value: Column) -> Column:
-    """Decode a UTF-8 JSON record value (binary) into the tick struct.
+def typed_tick_fields(parsed: Column, text: Column, readable: Column | None = None) -> list[Column]:
+    """The four tick fields of ``parsed`` (from ``parse_tick_json(text)``), each null unless its JSON
+    type is right: text fields must be JSON strings, the price a JSON number (a quoted price is not),
+    the timestamp a JSON integer. All four are null unless ``text`` is one JSON object (and
+    ``readable``, when given, holds). NaN, Infinity and -Infinity tokens are read as doubles.
 
-    Values that are not valid UTF-8 give all-null fields rather than a best-effort parse of
-    replacement characters.
+    Pass ``parsed`` as a column of an earlier projection (see ``parse_fence``): taking fields of
+    ``from_json`` directly lets the optimizer split it into one parse per field.
     """
-    text = value.cast("string")
-    return F.when(value.isNull() | ~F.is_valid_utf8(text), _null_tick()).otherwise(parse_tick_text(text))
+    ok = parsed.isNotNull() & is_json_object_text(text)
+    if readable is not None:
+        ok = ok & readable
+    return [
+        F.when(ok & json_field_is_text(text, "symbol"), parsed["symbol"]).alias("symbol"),
+        F.when(ok & ~json_field_is_text(text, "price_usd"), parsed["price_usd"]).alias("price_usd"),
+        F.when(ok, parsed["timestamp"]).alias("timestamp"),
+        F.when(ok & json_field_is_text(text, "ingest_time"), parsed["ingest_time"]).alias("ingest_time"),
+    ]
 
 
 def encode_tick_value(*cols: Column) -> Column:
@@ -40,4 +75,9 @@ def encode_tick_value(*cols: Column) -> Column:
     -Infinity, and doubles are written in their shortest exact form, so decoding gives back every bit.
     """
     fields = list(cols) or [F.col(name) for name in TICK_FIELDS]
-    return F.to_json(F.struct(*fields)).cast("binary")
+    # Spark quotes non-finite doubles ("NaN"); the topic format writes the bare tokens. Inside a
+    # JSON string every quote is escaped, so this pattern can only match the price field itself.
+    text = F.regexp_replace(
+        F.to_json(F.struct(*fields)), r'"price_usd":"(NaN|Infinity|-Infinity)"', r'"price_usd":$1'
+    )
+    return text.cast("binary")

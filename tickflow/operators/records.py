@@ -9,24 +9,34 @@ All operators here are row-wise: no shuffle, and they work on tables and streams
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.codec import decode_tick_value, encode_tick_value, parse_tick_text
-from tickflow.schemas import TICK_FIELDS
+from tickflow.functions.codec import encode_tick_value, fence_holds, parse_fence, parse_tick_json, typed_tick_fields
 
-_TICK = "_tick"
+_TEXT = "_json_text"
+_PARSED = "_json_parsed"
+_FENCE = "_json_fence"
+
+
+def _decode_text(df: DataFrame, text: Column, keep: list[str], utf8_checked: bool) -> DataFrame:
+    """Parse once in a fenced projection, then apply the per-field type checks to the parsed struct."""
+    staged = df.select(*keep, text.alias(_TEXT), parse_tick_json(text).alias(_PARSED), parse_fence().alias(_FENCE))
+    t = F.col(_TEXT)
+    readable = fence_holds(F.col(_FENCE))
+    if utf8_checked:
+        readable = readable & F.is_valid_utf8(t)
+    return staged.select(*keep, *typed_tick_fields(F.col(_PARSED), t, readable))
 
 
 def decode_tick_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Topic records to ``keep + (symbol, price_usd, timestamp, ingest_time)``; no record is dropped.
 
-    ``keep`` defaults to ``partition`` and ``offset``.
+    ``keep`` defaults to ``partition`` and ``offset``. Values that are not valid UTF-8 give all-null
+    fields rather than a parse of replacement characters.
     """
     keep = ["partition", "offset"] if keep is None else keep
-    return records.select(*keep, decode_tick_value(F.col("value")).alias(_TICK)).select(
-        *keep, *[F.col(f"{_TICK}.{f}").alias(f) for f in TICK_FIELDS]
-    )
+    return _decode_text(records, F.col("value").cast("string"), keep, utf8_checked=True)
 
 
 def scan_bronze_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -35,9 +45,7 @@ def scan_bronze_lines(lines: DataFrame, line_col: str = "line", keep: list[str]
     A quoted price such as ``"41.5"`` is null rather than turning the column into text.
     """
     keep = ["object_key", "line_no"] if keep is None else keep
-    return lines.select(*keep, parse_tick_text(F.col(line_col)).alias(_TICK)).select(
-        *keep, *[F.col(f"{_TICK}.{f}").alias(f) for f in TICK_FIELDS]
-    )
+    return _decode_text(lines, F.col(line_col), keep, utf8_checked=False)
 
 
 def tick_records(ticks: DataFrame) -> DataFrame:
