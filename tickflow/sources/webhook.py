@@ -54,7 +54,10 @@ class WebhookSender:
 def _send_all(sender: Callable[[str], object], payload_col: str):
     def send(rows: Iterable) -> None:
         for row in rows:
-            sender(row[payload_col])
+            try:
+                sender(row[payload_col])
+            except Exception as err:  # one failed message must not fail or repeat the batch
+                log.error("alert delivery failed: %s", err)
 
     return send
 
