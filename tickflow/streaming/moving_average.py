@@ -50,22 +50,32 @@ def start_moving_average(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the job over a stream of topic records; ``sink`` receives each batch's changed windows."""
+    """Start the job over a stream of topic records; ``sink`` receives each batch's changed windows.
+
+    ``state_partitions`` sets the number of window-state partitions on the first start; the
+    checkpoint keeps that number for every restart, so size it for the cluster, not the session.
+    """
     means = windowed_means(decode_tick_records(records, keep=[]))
     writer = means.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
+    settings = {_NO_DATA_BATCHES: "false"}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     spark = records.sparkSession
-    previous = spark.conf.get(_NO_DATA_BATCHES, None)
-    spark.conf.set(_NO_DATA_BATCHES, "false")
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         # The query copies the session's settings when it starts.
         return writer.start()
     finally:
-        if previous is None:
-            spark.conf.unset(_NO_DATA_BATCHES)
-        else:
-            spark.conf.set(_NO_DATA_BATCHES, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
