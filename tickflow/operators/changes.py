@@ -21,6 +21,7 @@ from tickflow.functions.alerting import (
     money_text,
     pct_change,
     percent_text,
+    price_diff,
     trend,
     webhook_payload,
 )
@@ -45,9 +46,8 @@ def finite_priced(ticks: DataFrame) -> DataFrame:
 def with_change(reports: DataFrame, previous_col: str = "previous_price") -> DataFrame:
     """Add ``diff``, ``pct_change`` and ``trend`` from ``price_usd`` and the previous price."""
     prev = F.col(previous_col)
-    diff = F.col("price_usd") - prev
     return (
-        reports.withColumn("diff", diff)
+        reports.withColumn("diff", price_diff(F.col("price_usd"), prev))
         .withColumn("pct_change", pct_change(F.col("diff"), prev))
         .withColumn("trend", trend(prev, F.col("diff")))
     )
@@ -114,3 +114,27 @@ SELECT symbol, bucket_start, seq, price_usd, "timestamp", previous_price,
             WHEN price_usd - previous_price < 0 THEN 'DOWN' ELSE 'FLAT' END AS trend
 FROM paired
 """
+
+# DuckDB statement over a view ``ticks``: the price changes rendered with this library's wording.
+ALERT_TEXTS_SQL = f"""
+WITH changes AS ({PRICE_CHANGES_SQL}), texts AS (
+  SELECT symbol, bucket_start, trend,
+         format('{{:,.2f}}', price_usd) AS price_text,
+         CASE WHEN trend <> 'START' THEN format('{{:,.2f}}', previous_price) END AS previous_text,
+         CASE WHEN trend <> 'START' THEN format('{{:,.2f}}', abs(diff)) END AS change_text,
+         CASE WHEN trend <> 'START' THEN format('{{:.2f}}', pct_change) END AS pct_text
+  FROM changes
+), messages AS (
+  SELECT *,
+         CASE trend
+           WHEN 'START' THEN 'Tracking ' || symbol || ': price $' || price_text
+           WHEN 'UP' THEN symbol || ': $' || price_text || ' | UP +$' || change_text || ' (+' || pct_text || '%) | previous $' || previous_text
+           WHEN 'DOWN' THEN symbol || ': $' || price_text || ' | DOWN -$' || change_text || ' (' || pct_text || '%) | previous $' || previous_text
+           ELSE symbol || ': $' || price_text || ' | FLAT (0.00%) | previous $' || previous_text
+         END AS message
+  FROM texts
+)
+SELECT symbol, bucket_start, trend, price_text, previous_text, change_text, pct_text, message,
+       CAST(json_object('content', 'PRICE ALERT: ' || message) AS VARCHAR) AS payload
+FROM messages
+"""
