@@ -29,3 +29,23 @@ def test_alerts_command_writes_the_outbox(spark, sf001, workdir):
     outbox = spark.read.parquet(f"{workdir}/outbox")
     assert outbox.count() == outbox.select("symbol").distinct().count() > 0
     assert {r.trend for r in outbox.collect()} == {"START"}
+
+
+def test_moving_average_command_appends_the_changelog(spark, sf001, workdir):
+    from tickflow.operators.replay import compact_changelog
+    from tickflow.operators.windows import moving_average
+    from tickflow.plans import jobs
+    from tickflow.operators.records import decode_tick_records
+    from tickflow.sources.topic import FileTopic
+
+    topic = f"{workdir}/topic"
+    cli.main(["ingest", "--frames", os.path.join(sf001, "ticker_frames.parquet"), "--topic-dir", topic], spark)
+    target = derby_target(f"{workdir}/sql")
+    cli.main(
+        ["moving-average", "--topic-dir", topic, "--checkpoint", f"{workdir}/ck", "--available-now",
+         "--jdbc-url", target.url, "--jdbc-driver", target.properties["driver"], "--doubles-as-text"],
+        spark,
+    )
+    newest = compact_changelog(jobs.read_changelog(spark, target)).drop("batch_id")
+    expected = moving_average(decode_tick_records(FileTopic(spark, topic).read(), keep=[]))
+    assert_same_rows(newest.collect(), expected.collect(), "cli moving average")
