@@ -4,9 +4,13 @@ import os
 
 from tests.helpers import assert_same_rows
 from tickflow.operators import daily, envelopes
-from tickflow.plans import cli
-from tickflow.sources.jdbc import derby_target
+from tickflow.operators.records import decode_tick_records
+from tickflow.operators.replay import compact_changelog
+from tickflow.operators.windows import moving_average
+from tickflow.plans import cli, jobs
 from tickflow.schemas import DAILY_SUMMARY_SCHEMA
+from tickflow.sources.jdbc import derby_target
+from tickflow.sources.topic import FileTopic
 
 
 def test_jobs_chain_from_frames_to_gold(spark, sf001, workdir):
@@ -32,12 +36,6 @@ def test_alerts_command_writes_the_outbox(spark, sf001, workdir):
 
 
 def test_moving_average_command_appends_the_changelog(spark, sf001, workdir):
-    from tickflow.operators.replay import compact_changelog
-    from tickflow.operators.windows import moving_average
-    from tickflow.plans import jobs
-    from tickflow.operators.records import decode_tick_records
-    from tickflow.sources.topic import FileTopic
-
     topic = f"{workdir}/topic"
     cli.main(["ingest", "--frames", os.path.join(sf001, "ticker_frames.parquet"), "--topic-dir", topic], spark)
     target = derby_target(f"{workdir}/sql")
