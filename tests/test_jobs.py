@@ -57,6 +57,7 @@ def test_silver_and_gold_jobs_replace_their_tables(spark, workdir):
 
 def test_sql_tables_keep_non_finite_doubles(spark, workdir):
     target = derby_target(f"{workdir}/sql")
+    # Made-up summary rows for the test, with non-finite doubles.
     rows = [("2024-01-01", "A", math.inf, -math.inf, math.nan), (None, None, 0.1 + 0.2, None, 1e-300)]
     df = spark.createDataFrame(rows, DAILY_SUMMARY_SCHEMA)
     replace_table(df, target, "daily_summary")
