@@ -30,12 +30,11 @@ __all__ = [
     "ingest_day",
     "ingest_stamp",
     "instant_bucket",
-    "millis_to_seconds",
-    "money_text",
     "is_json_object_text",
     "json_field_is_text",
+    "millis_to_seconds",
+    "money_text",
     "parse_tick_json",
-    "typed_tick_fields",
     "pct_change",
     "percent_text",
     "price_diff",
@@ -43,5 +42,6 @@ __all__ = [
     "second_bucket",
     "symbol_from_stream",
     "trend",
+    "typed_tick_fields",
     "webhook_payload",
 ]
