@@ -1,4 +1,4 @@
-"""Folder listing through the Hadoop file system of the session, so paths may be local, HDFS or S3."""
+"""Folder listing and removal through the Hadoop file system of the session, so paths may be local, HDFS or S3."""
 
 from __future__ import annotations
 
