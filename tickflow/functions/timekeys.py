@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 DAY_FORMAT = "yyyy-MM-dd"
 
 # An ingest stamp as written by producers: optional blanks, yyyy-MM-dd, a blank or T, HH:mm:ss,
-# an optional fraction, optional blanks. Group 1 is the day, group 2 the time of day.
-_STAMP = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?\s*$"
+# an optional fraction, optional blanks. Group 1 is the date and time without the fraction.
+_STAMP = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?\s*$"
 
 
 def event_time(epoch_seconds: Column) -> Column:
@@ -23,10 +23,10 @@ def ingest_day(stamp: Column) -> Column:
     Accepts ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss``, an optional fraction and surrounding
     blanks. Null, junk and impossible date-times (2026-02-30, 24:00:00) give null.
     """
-    day = F.regexp_extract(stamp, _STAMP, 1)
-    clock = F.regexp_extract(stamp, _STAMP, 2)
-    valid = F.try_to_timestamp(F.concat_ws(" ", day, clock), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    return F.when((day != "") & valid, day)
+    # One match; the only letter the match can hold is the T separator.
+    date_time = F.translate(F.regexp_extract(stamp, _STAMP, 1), "T", " ")
+    valid = F.try_to_timestamp(date_time, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    return F.when((date_time != "") & valid, F.substring(date_time, 1, 10))
 
 
 def event_day(epoch_seconds: Column) -> Column:
