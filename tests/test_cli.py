@@ -5,7 +5,7 @@ import os
 from tests.helpers import assert_same_rows
 from tickflow.operators import daily, envelopes
 from tickflow.operators.records import decode_tick_records
-from tickflow.operators.replay import compact_changelog
+from tickflow.operators.replay import alert_replay, alert_state_after, compact_changelog
 from tickflow.operators.windows import moving_average
 from tickflow.plans import cli, jobs
 from tickflow.schemas import DAILY_SUMMARY_SCHEMA
@@ -47,3 +47,20 @@ def test_moving_average_command_appends_the_changelog(spark, sf001, workdir):
     newest = compact_changelog(jobs.read_changelog(spark, target)).drop("batch_id")
     expected = moving_average(decode_tick_records(FileTopic(spark, topic).read(), keep=[]))
     assert_same_rows(newest.collect(), expected.collect(), "cli moving average")
+
+
+def test_backfill_and_replay_commands(spark, sf001, workdir):
+    topic = f"{workdir}/topic"
+    FileTopic(spark, topic).mirror(spark.read.parquet(os.path.join(sf001, "tick_topic.parquet")))
+    cli.main(["backfill", "--topic-dir", topic, "--out", f"{workdir}/ma"], spark)
+    expected_ma = moving_average(decode_tick_records(FileTopic(spark, topic).read(), keep=[]))
+    assert_same_rows(spark.read.parquet(f"{workdir}/ma").collect(), expected_ma.collect(), "backfill")
+    state = os.path.join(sf001, "alert_state.parquet")
+    cli.main(["replay-alerts", "--topic-dir", topic, "--initial-state", state, "--out", f"{workdir}/alerts",
+              "--state-out", f"{workdir}/state"], spark)
+    initial = spark.read.parquet(state)
+    expected = alert_replay(FileTopic(spark, topic).read(), initial)
+    assert_same_rows(spark.read.parquet(f"{workdir}/alerts").collect(), expected.collect(), "replay")
+    assert_same_rows(
+        spark.read.parquet(f"{workdir}/state").collect(), alert_state_after(expected, initial).collect(), "state"
+    )

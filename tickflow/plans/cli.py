@@ -6,6 +6,8 @@
     gold            silver -> daily summary SQL table (replaced)
     moving-average  tick topic -> moving-average changelog SQL table, as a stream
     alerts          tick topic -> alert outbox and webhook, as a stream
+    backfill        tick topic -> whole moving-average history (Parquet), as one batch
+    replay-alerts   tick topic -> alerts for 30-second append-time batches and the final state (Parquet)
 
 The topic is ``--kafka SERVERS`` or ``--topic-dir FOLDER`` (a record folder). Streams run until
 stopped, or until drained with ``--available-now``.
@@ -17,6 +19,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from tickflow.operators.records import decode_tick_records
+from tickflow.operators.replay import alert_replay, alert_state_after
+from tickflow.operators.windows import moving_average
 from tickflow.plans import jobs
 from tickflow.schemas import ALERT_STATE_SCHEMA, TICKER_FRAME_SCHEMA
 from tickflow.session import build_session, use_utc
@@ -96,6 +101,16 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--initial-state", help="Parquet folder of (symbol, price_usd) to start from")
     p.add_argument("--trigger", default=TRIGGER_INTERVAL)
     p.add_argument("--available-now", action="store_true")
+
+    p = sub.add_parser("backfill")
+    _topic_args(p)
+    p.add_argument("--out", required=True, help="Parquet folder for the moving averages (replaced)")
+
+    p = sub.add_parser("replay-alerts")
+    _topic_args(p)
+    p.add_argument("--initial-state", help="Parquet folder of (symbol, price_usd) to start from")
+    p.add_argument("--out", required=True, help="Parquet folder for the alerts (replaced)")
+    p.add_argument("--state-out", help="Parquet folder for the state after the replay (replaced)")
     return root
 
 
@@ -131,6 +146,19 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
             _topic(spark, args).read_stream(), args.checkpoint, args.outbox, WebhookSender(args.webhook_url),
             initial_state=initial, processing_time=args.trigger, available_now=args.available_now,
         )
+    elif args.command == "backfill":
+        decoded = decode_tick_records(_topic(spark, args).read(), keep=[])
+        moving_average(decoded).write.mode("overwrite").parquet(args.out)
+    elif args.command == "replay-alerts":
+        initial = (
+            spark.read.schema(ALERT_STATE_SCHEMA).parquet(args.initial_state)
+            if args.initial_state
+            else spark.createDataFrame([], ALERT_STATE_SCHEMA)
+        )
+        alerts = alert_replay(_topic(spark, args).read(), initial)
+        alerts.write.mode("overwrite").parquet(args.out)
+        if args.state_out:
+            alert_state_after(spark.read.parquet(args.out), initial).write.mode("overwrite").parquet(args.state_out)
     if query is not None:
         query.awaitTermination()
 
