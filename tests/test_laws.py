@@ -81,3 +81,10 @@ def test_ingest_day_shift_lag(spark, sf01):
     for r in q.ingest_day_shift(spark, sf01).collect():
         lag = (datetime.date.fromisoformat(r.ingest_day) - datetime.date.fromisoformat(r.event_day)).days
         assert lag == r.lag_days != 0
+
+
+def test_exact_moving_average_agrees_with_the_double_one(spark, sf01):
+    from tickflow.operators.windows import moving_average
+
+    ticks = read_named(spark, sf01, "ticks")
+    assert_same_rows(moving_average(ticks, exact=True).collect(), moving_average(ticks).collect(), "exact vs double")

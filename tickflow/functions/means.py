@@ -1,0 +1,45 @@
+"""Exact means of doubles: sum as decimals, divide once in double.
+
+A double sum depends on the order of addition, so two engines (or two runs) can disagree in the
+last bits of a mean. Summing the prices as ``decimal(38,10)`` is exact for finite prices with at
+most 10 decimals and magnitude below 10**28, which covers quoted market prices; the one rounding
+left is the final division. NaN and infinities are counted on the side and decide the mean as
+they would in a double sum (NaN if any NaN or both infinities, else the infinity).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EXACT_DECIMAL = "decimal(38,10)"
+MEAN_PARTS = ["exact_sum", "value_count", "nan_count", "pos_inf_count", "neg_inf_count"]
+
+
+def mean_parts(value: Column) -> list[Column]:
+    """Aggregates that ``mean_from_parts`` turns into the mean (sums of them combine exactly)."""
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return [
+        F.sum(F.when(finite, value.cast(EXACT_DECIMAL))).alias("exact_sum"),
+        F.count(value).alias("value_count"),
+        F.sum(F.when(F.isnan(value), 1).otherwise(0)).alias("nan_count"),
+        F.sum(F.when(value == F.lit(float("inf")), 1).otherwise(0)).alias("pos_inf_count"),
+        F.sum(F.when(value == F.lit(float("-inf")), 1).otherwise(0)).alias("neg_inf_count"),
+    ]
+
+
+def merged_parts() -> list[Column]:
+    """Sums of already aggregated parts (for two-level aggregation such as panes into windows)."""
+    return [F.sum(name).alias(name) for name in MEAN_PARTS]
+
+
+def mean_from_parts() -> Column:
+    """The mean of the non-null values; null when there are none."""
+    count = F.col("value_count")
+    return (
+        F.when(count == 0, F.lit(None).cast("double"))
+        .when((F.col("nan_count") > 0) | ((F.col("pos_inf_count") > 0) & (F.col("neg_inf_count") > 0)), F.lit(float("nan")))
+        .when(F.col("pos_inf_count") > 0, F.lit(float("inf")))
+        .when(F.col("neg_inf_count") > 0, F.lit(float("-inf")))
+        .otherwise(F.coalesce(F.col("exact_sum"), F.lit(0).cast(EXACT_DECIMAL)).cast("double") / count)
+    )
