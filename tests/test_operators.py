@@ -296,3 +296,17 @@ def test_non_finite_prices_are_written_as_bare_tokens(spark):
         '{"symbol":"B","price_usd":Infinity,"timestamp":2}',
         '{"symbol":"C","price_usd":-Infinity,"timestamp":3}',
     ]
+
+
+def test_json_types_count_at_the_top_level_only(spark):
+    """Made-up values whose nested or trailing parts repeat the field names."""
+    cases = {
+        '{"symbol":"A","price_usd":1.0,"timestamp":5,"extra":{"price_usd":"9"}}': ("A", 1.0, 5),
+        '{"symbol":5,"price_usd":2.0,"extra":{"symbol":"z"}}': (None, 2.0, None),
+        '{"symbol":{"symbol":"x"},"price_usd":"NaN"}': (None, None, None),
+        '{"symbol":"a"}{"symbol":"b"}': (None, None, None),
+        '{"symbol":"a"} }': (None, None, None),
+    }
+    lines = spark.createDataFrame([(c,) for c in cases], "line string")
+    got = {r.line: (r.symbol, r.price_usd, r.timestamp) for r in records.scan_bronze_lines(lines, keep=["line"]).collect()}
+    assert got == cases

@@ -38,9 +38,10 @@ def test_per_symbol_maxima_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in physical(df)
 
 
-def test_same_second_ticks_shuffles_once(spark, sf001):
+def test_same_second_ticks_aggregates_before_each_shuffle(spark, sf001):
     plan = physical(q.same_second_ticks(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_count" in plan
+    assert "Exchange hashpartitioning(symbol" in plan and "REPARTITION" not in plan
 
 
 def test_daily_summary_aggregates_before_its_shuffle(spark, sf001):

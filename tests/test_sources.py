@@ -1,5 +1,8 @@
 """Connectors: the record-folder topic and the webhook sender."""
 
+import time
+
+from tickflow.sources import jdbc, landing, webhook
 from tickflow.session import run_folder
 from tickflow.sources.topic import FileTopic
 from tickflow.sources.webhook import WebhookSender
@@ -24,3 +27,42 @@ def test_file_topic_offsets_grow_across_appends(spark):
 def test_webhook_without_url_sends_nothing():
     assert WebhookSender(None)('{"content": "x"}') is None
     assert WebhookSender("")('{"content": "x"}') is None
+
+
+def test_values_with_line_breaks_land_as_one_line_each(spark, workdir):
+    """Made-up values with the characters that the landing zone escapes."""
+    values = ["a\nb", "a\r\nb", "\x10n", "\x10e\x10", "plain", '{"symbol": "A",\n "price_usd": 2.5}', ""]
+    frame = spark.createDataFrame([(v, 0) for v in values], "value string, partition int")
+    landing.landing_lines(frame).write.partitionBy("partition").text(f"{workdir}/bronze")
+    assert sorted(r.line for r in landing.read_landed_lines(spark, f"{workdir}/bronze").collect()) == sorted(values)
+    assert [r.price_usd for r in landing.read_bronze(spark, f"{workdir}/bronze").collect() if r.symbol == "A"] == [2.5]
+
+
+def test_a_hanging_webhook_does_not_hold_up_the_task():
+    sent = []
+
+    def slow(payload):
+        sent.append(payload)
+        time.sleep(30)
+
+    started = time.monotonic()
+    webhook._send_all(slow, "payload", seconds=1.0)([{"payload": str(i)} for i in range(100)])
+    assert time.monotonic() - started < 5 and len(sent) == webhook.SENDERS_PER_TASK
+
+
+def test_every_alert_is_sent_once_and_failures_are_skipped():
+    sent = []
+
+    def sender(payload):
+        sent.append(payload)
+        if payload == "7":
+            raise OSError("made-up failure")
+
+    webhook._send_all(sender, "payload", seconds=10.0)([{"payload": str(i)} for i in range(50)])
+    assert sorted(sent, key=int) == [str(i) for i in range(50)]
+
+
+def test_jdbc_writers_do_not_narrow_the_work_before_them(spark, workdir):
+    target = jdbc.derby_target(f"{workdir}/sql")
+    target.write(spark.range(0, 100, 1, 20), "numbers", "overwrite")
+    assert target.read(spark, "numbers").count() == 100

@@ -14,8 +14,8 @@ from tickflow.functions.alerting import (
 )
 from tickflow.functions.codec import (
     encode_tick_value,
-    is_json_object_text,
-    json_field_is_text,
+    json_text,
+    parse_one_object,
     parse_tick_json,
     typed_tick_fields,
 )
@@ -30,8 +30,8 @@ __all__ = [
     "ingest_day",
     "ingest_stamp",
     "instant_bucket",
-    "is_json_object_text",
-    "json_field_is_text",
+    "json_text",
+    "parse_one_object",
     "millis_to_seconds",
     "money_text",
     "parse_tick_json",

@@ -58,25 +58,12 @@ def alert_message(
     change_text: Column,
     pct_text: Column,
 ) -> Column:
-    """One line naming the symbol and price; changes also name the trend and the previous price."""
-    return (
-        F.when(trend_col == START, F.concat(F.lit("Tracking "), symbol, F.lit(": price $"), price_text))
-        .when(
-            trend_col == UP,
-            F.concat(
-                symbol, F.lit(": $"), price_text, F.lit(" | UP +$"), change_text, F.lit(" (+"), pct_text,
-                F.lit("%) | previous $"), previous_text,
-            ),
-        )
-        .when(
-            trend_col == DOWN,
-            F.concat(
-                symbol, F.lit(": $"), price_text, F.lit(" | DOWN -$"), change_text, F.lit(" ("), pct_text,
-                F.lit("%) | previous $"), previous_text,
-            ),
-        )
-        .otherwise(
-            F.concat(symbol, F.lit(": $"), price_text, F.lit(" | FLAT (0.00%) | previous $"), previous_text)
+    """One line with the symbol and its price, and for later reports the trend and what it is measured against."""
+    moved = F.concat(F.lit(", moving by "), change_text, F.lit(" USD or "), pct_text, F.lit(" percent"))
+    return F.when(trend_col == START, F.concat(symbol, F.lit(" enters the report at "), price_text, F.lit(" USD"))).otherwise(
+        F.concat(
+            F.lit("Trend "), trend_col, F.lit(" for "), symbol, F.lit(" from "), previous_text, F.lit(" to "), price_text,
+            F.lit(" USD"), F.when(trend_col == FLAT, F.lit("")).otherwise(moved),
         )
     )
 

@@ -5,31 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickflow.schemas import TICK_FIELDS, TICK_SCHEMA
+from tickflow.schemas import TICK_FIELDS
 
 
-# One JSON object, nothing after it but blanks (Spark's parser would ignore trailing text).
-_WHOLE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+# Text fields are parsed as variants, which keep the JSON type of the field itself.
+_PARSE_SCHEMA = "array<struct<symbol:variant,price_usd:double,timestamp:bigint,ingest_time:variant>>"
 
 
-def is_json_object_text(text: Column) -> Column:
-    """The text is one JSON object with nothing after it but blanks (checked by shape, not parsed)."""
-    return text.rlike(_WHOLE_OBJECT)
+def parse_one_object(text: Column, element: str) -> Column:
+    """``text`` parsed as ``element`` (a one-field array type's DDL), null unless it is exactly one JSON object.
 
+    Spark's parser ignores what follows a complete value. Within brackets nothing can follow unnoticed:
+    a second object makes the whole invalid.
+    """
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), element)
+    return F.when(text.rlike(r"^\s*\{"), one)
 
-def json_field_is_text(text: Column, field: str) -> Column:
-    """The top-level ``field`` of a flat JSON object holds a JSON string (its value opens with a quote).
 
-    Spark's parser renders a number or object in a text field as its JSON text, and reads the texts
-    "NaN" and "Infinity" as doubles; this test tells those apart from genuine strings. Quotes inside
-    JSON strings are escaped, so the pattern cannot match text within a value.
-    """
-    return text.rlike(rf'"{field}"\s*:\s*"')
+def json_text(value: Column) -> Column:
+    """The text of a variant that holds a JSON string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def parse_tick_json(text: Column) -> Column:
     """Spark's parse of tick JSON with the explicit schema (before the type checks of ``typed_tick_fields``)."""
-    return F.from_json(text, TICK_SCHEMA)
+    return parse_one_object(text, _PARSE_SCHEMA)
 
 
 def parse_fence() -> Column:
@@ -57,14 +57,18 @@ def typed_tick_fields(parsed: Column, text: Column, readable: Column | None = No
     Pass ``parsed`` as a column of an earlier projection (see ``parse_fence``): taking fields of
     ``from_json`` directly lets the optimizer split it into one parse per field.
     """
-    ok = parsed.isNotNull() & is_json_object_text(text)
+    ok = F.size(parsed) == 1
     if readable is not None:
         ok = ok & readable
+    tick = parsed[0]
+    # Spark reads the quoted words "NaN" and "Infinity" as doubles, but no other quoted price.
+    price = tick["price_usd"]
+    quoted = (F.isnan(price) | (F.abs(price) == float("inf"))) & text.rlike(r'"price_usd"\s*:\s*"')
     return [
-        F.when(ok & json_field_is_text(text, "symbol"), parsed["symbol"]).alias("symbol"),
-        F.when(ok & ~json_field_is_text(text, "price_usd"), parsed["price_usd"]).alias("price_usd"),
-        F.when(ok, parsed["timestamp"]).alias("timestamp"),
-        F.when(ok & json_field_is_text(text, "ingest_time"), parsed["ingest_time"]).alias("ingest_time"),
+        F.when(ok, json_text(tick["symbol"])).alias("symbol"),
+        F.when(ok & ~F.coalesce(quoted, F.lit(False)), price).alias("price_usd"),
+        F.when(ok, tick["timestamp"]).alias("timestamp"),
+        F.when(ok, json_text(tick["ingest_time"])).alias("ingest_time"),
     ]
 
 

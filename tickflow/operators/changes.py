@@ -126,11 +126,9 @@ WITH changes AS ({PRICE_CHANGES_SQL}), texts AS (
   FROM changes
 ), messages AS (
   SELECT *,
-         CASE trend
-           WHEN 'START' THEN 'Tracking ' || symbol || ': price $' || price_text
-           WHEN 'UP' THEN symbol || ': $' || price_text || ' | UP +$' || change_text || ' (+' || pct_text || '%) | previous $' || previous_text
-           WHEN 'DOWN' THEN symbol || ': $' || price_text || ' | DOWN -$' || change_text || ' (' || pct_text || '%) | previous $' || previous_text
-           ELSE symbol || ': $' || price_text || ' | FLAT (0.00%) | previous $' || previous_text
+         CASE WHEN trend = 'START' THEN symbol || ' enters the report at ' || price_text || ' USD'
+              ELSE 'Trend ' || trend || ' for ' || symbol || ' from ' || previous_text || ' to ' || price_text || ' USD'
+                   || CASE WHEN trend = 'FLAT' THEN '' ELSE ', moving by ' || change_text || ' USD or ' || pct_text || ' percent' END
          END AS message
   FROM texts
 )

@@ -64,12 +64,12 @@ def latest_tick(ticks: DataFrame) -> DataFrame:
 def same_second_ticks(ticks: DataFrame) -> DataFrame:
     """``(symbol, timestamp, ticks)`` for symbol-seconds held by two or more distinct ``seq``.
 
-    Rows are hash-partitioned once on ``(symbol, timestamp)``; the de-duplication on ``seq`` and
-    the count then reuse that partitioning without another shuffle.
+    Copies are removed over ``(symbol, timestamp, seq)`` and then counted, each aggregated partially
+    before its shuffle, so a second that holds very many ticks is not one task's work.
     """
-    keyed = _timed(ticks.select("symbol", "timestamp", "seq")).repartition("symbol", "timestamp")
     return (
-        keyed.dropDuplicates(["symbol", "timestamp", "seq"])
+        _timed(ticks.select("symbol", "timestamp", "seq"))
+        .dropDuplicates(["symbol", "timestamp", "seq"])
         .groupBy("symbol", "timestamp")
         .agg(F.count(F.lit(1)).alias("ticks"))
         .where(F.col("ticks") >= 2)

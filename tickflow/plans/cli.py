@@ -26,7 +26,7 @@ from tickflow.plans import jobs
 from tickflow.schemas import ALERT_STATE_SCHEMA, TICKER_FRAME_SCHEMA
 from tickflow.session import build_session, use_utc
 from tickflow.sources.jdbc import ChangelogAppender, JdbcTarget
-from tickflow.sources.landing import DEFAULT_RECORDS_PER_FILE, start_landing
+from tickflow.sources.landing import start_landing
 from tickflow.sources.topic import DEFAULT_TOPIC, FileTopic, KafkaTopic
 from tickflow.sources.webhook import WebhookSender
 from tickflow.streaming.alerts import TRIGGER_INTERVAL, start_alerts
@@ -36,7 +36,7 @@ from tickflow.streaming.moving_average import start_moving_average
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> FileTopic | KafkaTopic:
     if args.kafka:
-        return KafkaTopic(spark, args.kafka, args.topic)
+        return KafkaTopic(spark, args.kafka, args.topic, args.starting_offsets, args.max_offsets)
     if args.topic_dir:
         return FileTopic(spark, args.topic_dir, args.topic)
     raise SystemExit("give --kafka or --topic-dir")
@@ -51,6 +51,8 @@ def _topic_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--kafka", help="bootstrap servers of the Kafka cluster")
     p.add_argument("--topic-dir", help="folder of a record-folder topic")
     p.add_argument("--topic", default=DEFAULT_TOPIC)
+    p.add_argument("--starting-offsets", default="earliest", help="where a new Kafka stream starts: earliest, latest or JSON")
+    p.add_argument("--max-offsets", type=int, help="Kafka records per micro-batch at most")
 
 
 def _jdbc_args(p: argparse.ArgumentParser, table: str) -> None:
@@ -76,7 +78,7 @@ def parser() -> argparse.ArgumentParser:
     _topic_args(p)
     p.add_argument("--landing", required=True)
     p.add_argument("--checkpoint", required=True)
-    p.add_argument("--records-per-file", type=int, default=DEFAULT_RECORDS_PER_FILE)
+    p.add_argument("--records-per-file", type=int, help="lines per file at most")
     p.add_argument("--available-now", action="store_true")
 
     p = sub.add_parser("silver")

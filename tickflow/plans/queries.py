@@ -17,10 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import activity, changes, cleanse, daily, envelopes, latest, records, replay, windows
 from tickflow.plans import jobs
+from tickflow.schemas import TOPIC_RECORD_SCHEMA
 from tickflow.session import run_folder, use_utc
-from tickflow.sources.jdbc import derby_target
-from tickflow.sources.tables import read_named
+from tickflow.sources.jdbc import ChangelogAppender, derby_target
+from tickflow.sources.tables import read_named, stream_named
 from tickflow.sources.topic import FileTopic
+from tickflow.sources.webhook import WebhookSender
+from tickflow.streaming.alerts import ALERT_COLUMNS, read_outbox, start_alerts
+from tickflow.streaming.control import stop_after_batches
+from tickflow.streaming.moving_average import start_moving_average
+
+# Objects of the landing zone hold this many records, as its readers expect.
+RECORDS_PER_OBJECT = 3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -199,3 +207,71 @@ def frames_to_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
         writer_tasks=spark.sparkContext.defaultParallelism,
     )
     return jobs.bronze_to_gold(spark, f"{work}/bronze", f"{work}/silver", derby_target(f"{work}/sql"))
+
+
+def moving_average_pane_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute sums and counts of prices per symbol, from which moving averages of any length follow."""
+    return windows.symbol_pane_sums(_table(spark, folder, "ticks"))
+
+
+def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_named(spark, folder, "tick_topic", TOPIC_RECORD_SCHEMA)
+
+
+def bronze_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every tick-topic value as a line of text files with three records each; returns the landed lines."""
+    use_utc(spark)
+    work = run_folder(spark, "bronze_landing_job")
+    return jobs.land_topic(
+        _topic_stream(spark, folder),
+        f"{work}/bronze",
+        f"{work}/checkpoints/landing",
+        max_records_per_file=RECORDS_PER_OBJECT,
+        writer_tasks=spark.sparkContext.defaultParallelism,
+    )
+
+
+def topic_to_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Tick topic -> bronze files -> silver -> daily summary SQL table."""
+    use_utc(spark)
+    work = run_folder(spark, "topic_to_daily_summary")
+    jobs.land_topic(
+        _topic_stream(spark, folder),
+        f"{work}/bronze",
+        f"{work}/checkpoints/landing",
+        writer_tasks=spark.sparkContext.defaultParallelism,
+    )
+    return jobs.bronze_to_gold(spark, f"{work}/bronze", f"{work}/silver", derby_target(f"{work}/sql"))
+
+
+def stream_moving_average_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the tick topic into the moving-average changelog table; returns its newest row per window."""
+    use_utc(spark)
+    work = run_folder(spark, "stream_moving_average_job")
+    target = derby_target(f"{work}/sql")
+    query = start_moving_average(
+        _topic_stream(spark, folder),
+        ChangelogAppender(target, jobs.MOVING_AVERAGE_TABLE),
+        f"{work}/checkpoints/moving_average",
+        available_now=True,
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
+    query.awaitTermination()
+    changelog = jobs.read_changelog(spark, target)
+    return replay.compact_changelog(changelog).select("window_start", "window_end", "symbol", "avg_price")
+
+
+def stream_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the alert job over the tick topic, from the saved prices, until its first batch is reported."""
+    use_utc(spark)
+    work = run_folder(spark, "stream_alert_job")
+    query = start_alerts(
+        _topic_stream(spark, folder),
+        f"{work}/checkpoints/alerts",
+        f"{work}/outbox",
+        WebhookSender(None),
+        initial_state=read_named(spark, folder, "alert_state"),
+    )
+    # The whole topic is available at start, so it arrives in the first micro-batch.
+    stop_after_batches(query, 1)
+    return read_outbox(spark, f"{work}/outbox").select(*ALERT_COLUMNS)

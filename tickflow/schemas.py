@@ -20,19 +20,6 @@ TICK_SCHEMA = T.StructType(
 )
 TICK_FIELDS = [f.name for f in TICK_SCHEMA.fields]
 
-# Exchange ticker envelope. Only ``c`` (last price) and ``E`` (event time, epoch ms) are declared:
-# ``data`` also carries ``e``, which differs from ``E`` only by case.
-# ``c`` is read as text because the exchange sends it as a quoted number, sometimes a bare one.
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("stream", T.StringType()),
-        T.StructField(
-            "data",
-            T.StructType([T.StructField("c", T.StringType()), T.StructField("E", T.LongType())]),
-        ),
-    ]
-)
-
 # Records as a topic source delivers them (the Kafka source's columns).
 TOPIC_RECORD_SCHEMA = T.StructType(
     [

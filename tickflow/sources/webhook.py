@@ -1,6 +1,7 @@
 """Alert delivery to a chat webhook.
 
-One POST per alert with a 10 s timeout, from the executors (``foreachPartition``), never retried.
+One POST per alert with a 10 s timeout, several at a time, from the executors (``foreachPartition``),
+never retried; a task stops sending after 20 s, so that a webhook that hangs cannot hold up the job.
 Without a URL delivery is skipped. Failures are logged; they do not fail the batch, and the alert
 job's state advances regardless, so the outbox table is the record of what should have been sent.
 """
@@ -8,7 +9,10 @@ job's state advances regardless, so the outbox table is the record of what shoul
 from __future__ import annotations
 
 import logging
+import queue
 import sys
+import threading
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable
@@ -19,6 +23,8 @@ from pyspark.sql import DataFrame
 log = logging.getLogger(__name__)
 
 DEFAULT_TIMEOUT_SECONDS = 10.0
+SENDERS_PER_TASK = 16
+BATCH_SECONDS = 20.0
 
 
 class WebhookSender:
@@ -51,19 +57,35 @@ class WebhookSender:
         return status
 
 
-def _send_all(sender: Callable[[str], object], payload_col: str):
+def _send_all(sender: Callable[[str], object], payload_col: str, seconds: float):
     def send(rows: Iterable) -> None:
-        for row in rows:
-            try:
-                sender(row[payload_col])
-            except Exception as err:  # one failed message must not fail or repeat the batch
-                log.error("alert delivery failed: %s", err)
+        waiting: queue.Queue = queue.Queue(maxsize=SENDERS_PER_TASK)
+        deadline = time.monotonic() + seconds
+
+        def work() -> None:
+            while (payload := waiting.get()) is not None:
+                try:
+                    sender(payload)
+                except Exception as err:  # one failed message must not fail or repeat the batch
+                    log.error("alert delivery failed: %s", err)
+
+        # Daemon threads: one that still waits for an answer does not keep the task from ending.
+        threads = [threading.Thread(target=work, daemon=True) for _ in range(SENDERS_PER_TASK)]
+        for thread in threads:
+            thread.start()
+        try:
+            for payload in [*(row[payload_col] for row in rows), *[None] * len(threads)]:
+                waiting.put(payload, timeout=max(0.0, deadline - time.monotonic()))
+            for thread in threads:
+                thread.join(max(0.0, deadline - time.monotonic()))
+        except queue.Full:
+            log.error("alert delivery stopped after %s s; the outbox has all alerts", seconds)
 
     return send
 
 
-def deliver(alerts: DataFrame, sender: Callable[[str], object], payload_col: str = "payload") -> None:
+def deliver(alerts: DataFrame, sender: Callable[[str], object], payload_col: str = "payload", seconds: float = BATCH_SECONDS) -> None:
     """Send each alert's payload with ``sender``, from the executors holding the alerts."""
     # The sender ships with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    alerts.select(payload_col).foreachPartition(_send_all(sender, payload_col))
+    alerts.select(payload_col).foreachPartition(_send_all(sender, payload_col, seconds))

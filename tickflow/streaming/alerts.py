@@ -48,8 +48,11 @@ class ReportedPrices:
         self._written: list[int] = []
 
     def versions(self) -> list[int]:
+        """Ids of the versions written to the end; one that a crash interrupted has no ``_SUCCESS`` yet."""
         return sorted(
-            int(name[len(_VERSION):]) for name in list_names(self.spark, self.path) if name.startswith(_VERSION)
+            int(name[len(_VERSION):])
+            for name in list_names(self.spark, self.path)
+            if name.startswith(_VERSION) and "_SUCCESS" in list_names(self.spark, f"{self.path}/{name}")
         )
 
     def _at(self, version: int) -> str:
