@@ -20,6 +20,7 @@ import sys
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 _PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _RUNS = [regex.compile(p) for p in (r"\p{L}*", r"\p{N}*", r"[^\s\p{L}\p{N}]*", r"\s*")]
 _NO_MERGE = 1 << 30
+# From this many bytes on, keeping the pairs in a heap is faster than searching them for each merge.
+_LONG_PRETOKEN = 160
 _LITTLE = sys.byteorder == "little"
 _CACHED_WORDS = 400_000
 _CHUNK_CHARS = 1 << 16
@@ -51,6 +54,11 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _is_blank(text: str) -> bool:
+    """Whether the split counts all of ``text`` as white space; ``str.isspace`` also takes U+001C to U+001F."""
+    return _RUNS[3].fullmatch(text) is not None
+
+
 class _OddSpacing(Exception):
     """White space that a split at single blanks and line breaks would cut wrongly."""
 
@@ -116,6 +124,8 @@ class BytePairCodec:
 
     def _merge(self, data: bytes) -> list[int]:
         """The ids of ``data`` as one pretoken: the earliest-ranked pair merges first, leftmost first."""
+        if len(data) >= _LONG_PRETOKEN:
+            return self._merge_long(data)
         ids = list(map(self._byte_ids.__getitem__, data))
         rank_of, merged = self._rank_of, self._merged
         ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(ids)]
@@ -129,6 +139,26 @@ class BytePairCodec:
                 ranks[at] = rank_of((token, ids[at + 1]), _NO_MERGE)
         return ids
 
+    def _merge_long(self, data: bytes) -> list[int]:
+        """``_merge`` with the pairs in a heap; pairs that a merge has changed since are skipped when they come up."""
+        ids: list[int | None] = list(map(self._byte_ids.__getitem__, data))
+        rank_of, end = self._rank_of, len(ids)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        heap = [(rank, i) for i, pair in enumerate(pairwise(ids)) if (rank := rank_of(pair)) is not None]
+        heapify(heap)
+        while heap:
+            rank, i = heappop(heap)
+            j = after[i]
+            if ids[i] is None or j == end or rank_of((ids[i], ids[j])) != rank:
+                continue
+            ids[i], ids[j], after[i] = self._merged[rank], None, after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < end and (new := rank_of((ids[left], ids[right]))) is not None:
+                    heappush(heap, (new, left))
+        return [i for i in ids if i is not None]
+
     def _stable(self, data: bytes) -> tuple[list[int], bytes]:
         """Ids of the start of an unfinished pretoken that no later byte can change, and the bytes left over."""
         out: list[int] = []
@@ -161,7 +191,9 @@ class BytePairCodec:
         return _packed([i for pretoken in _PRETOKEN.findall(text) for i in self._pretoken_ids(pretoken)])
 
     def _plain(self, text: str) -> bytes:
-        """Ids of text without special tokens. Words between single blanks are looked up whole."""
+        """Ids of text without special tokens. Long texts are streamed; in short ones, words between single blanks are looked up whole."""
+        if len(text) > _CHUNK_CHARS:
+            return b"".join(self.encode_stream(text[i : i + _CHUNK_CHARS] for i in range(0, len(text), _CHUNK_CHARS)))
         try:
             lines = []
             for line in text.split("\n"):
@@ -169,12 +201,13 @@ class BytePairCodec:
                 lines.append(self._bare[first] + b"".join(map(self._spaced.__getitem__, words)))
             return self._newline.join(lines)
         except _OddSpacing:
-            return b"".join(map(self._pretokens_ids_cached, _PRETOKEN.findall(text)))
+            return b"".join(map(self._cached_ids, _PRETOKEN.findall(text)))
 
-    def _pretokens_ids_cached(self, pretoken: str) -> bytes:
-        if pretoken[0] == " " and not pretoken[-1].isspace():
-            return self._spaced[pretoken[1:]]
-        return self._pretokens_ids(pretoken) if pretoken[0].isspace() else self._bare[pretoken]
+    def _cached_ids(self, pretoken: str) -> bytes:
+        word = pretoken.removeprefix(" ")
+        if not word or word[0].isspace() or word[-1].isspace():
+            return self._pretokens_ids(pretoken)
+        return (self._bare if len(word) == len(pretoken) else self._spaced)[word]
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; the strings of special tokens in it give their own ids."""
@@ -203,17 +236,17 @@ class BytePairCodec:
                 ids, rest = self._stable(rest + more.encode())
                 yield _packed(ids)
                 held = held[len(more) :]
-                if not held or run is _RUNS[3] and held.isspace():
+                if not held or run is _RUNS[3] and _is_blank(held):
                     continue
                 yield _packed(self._merge(rest) if rest else [])
                 run, rest = None, b""
             tokens = _PRETOKEN.findall(held)
             # White space can still join what follows, and so can a quote or the blank before a word.
-            keep = 2 if len(tokens) > 1 and (tokens[-1].isspace() or tokens[-2][-1] == "'") else 1
+            keep = 2 if len(tokens) > 1 and (_is_blank(tokens[-1]) or tokens[-2][-1] == "'") else 1
             held = "".join(tokens[-keep:])
-            yield b"".join(map(self._pretokens_ids, tokens[:-keep]))
+            yield b"".join(map(self._cached_ids, tokens[:-keep]))
             if keep == 1 and len(held) > 2 * self.lookahead + 256:
-                run = next(r for r in _RUNS if r.fullmatch(held, 1 if held[0] == " " and not held.isspace() else 0))
+                run = next(r for r in _RUNS if r.fullmatch(held, 1 if held[0] == " " and not _is_blank(held) else 0))
                 body = held[:-1] if run is _RUNS[3] else held
                 ids, rest = self._stable(body.encode())
                 held = held[len(body) :]
