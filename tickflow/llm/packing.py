@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.bpe import codec_for, tokenizer_file
+from tickflow.llm.bpe import BytePairCodec, codec_for, tokenizer_file
 
 WINDOW_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -171,7 +171,7 @@ def pack_documents(
         for batch in batches:
             id_type = batch.schema.field(0).type
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = codec.fast.encode(text.as_py() or "", allowed_special="all")
+                ids = _ids(codec, text.as_py() or "")
                 ids.append(END_OF_DOCUMENT)
                 done.extend(packer.add(Piece(doc_id, 0, np.array(ids, "<u4"), len(ids))))
                 if len(done) >= 256:
@@ -185,6 +185,13 @@ def pack_documents(
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(pack, schema)
 
 
+def _ids(codec: BytePairCodec, text: str) -> list[int]:
+    try:
+        return codec.fast.encode(text, allowed_special="all")
+    except ValueError:  # a run of white space too long for the library's pattern
+        return np.frombuffer(codec.encode(text), "<u4").tolist()
+
+
 def _rows(windows: list[list[Piece]], first: int, id_col: str, id_type: pa.DataType) -> pa.RecordBatch:
     pieces = [p for w in windows for p in w]
     lengths = [len(p.ids) for p in pieces]
