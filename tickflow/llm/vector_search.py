@@ -81,15 +81,17 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col:
     """``(query_id, rank, vec_id, score)``: the ``k`` other vectors with the highest inner product for each query row.
 
     Components count as whole multiples of 1/1024, rounded down, so scores are exact integers; they must
-    fit a 64-bit integer. Vectors that are null or empty, or hold null, NaN or infinite components, take no part; a
-    shorter vector counts as padded with zeros. Ids are integers and unique.
+    fit a 64-bit integer. Vectors that are null or empty, or hold null, NaN or infinite components, or have no id, take no part; a
+    shorter vector counts as padded with zeros. Ids are integers; of rows that repeat one, the smallest vector counts.
     """
     v = F.col(vector_col)
     finite = v.isNotNull() & F.forall(v, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) != float("inf")), F.lit(False)))
     scaled = F.transform(v, lambda x: F.floor(x.cast("double") * SCALE).cast("bigint"))
-    usable = vectors.where(F.coalesce(finite, F.lit(False)) & (F.size(v) > 0)).select(
+    named = F.col(id_col).isNotNull() & F.coalesce(finite, F.lit(False)) & (F.size(v) > 0)
+    rows = vectors.where(named).select(
         F.col(id_col).cast("bigint").alias("id"), scaled.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
+    usable = rows.groupBy("id").agg(F.min("v").alias("v"), F.max("asks").alias("asks"))
     total, asked = usable.select("id", "asks").agg(F.count("*"), F.count_if("asks")).first()
     blocks, query_blocks = max(1, -(-total // _BLOCK_VECTORS)), max(1, -(-asked // _BLOCK_QUERIES))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
