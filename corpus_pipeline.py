@@ -31,7 +31,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the longest of equal texts."""
+    """Keep the longest of equal texts. Rows that share an id stay or go together, but a repeated row stays once."""
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "text"])
     return _without(docs, exact_duplicates(docs, run_folder(spark, "exact_dedup")).where("not kept"))
 
 

@@ -102,7 +102,7 @@ def resolve_copies(rows: DataFrame, snapshot_rows: DataFrame, path: str) -> Data
     settled = met.groupBy("digest").agg(F.sum("copies").alias("copies"), F.min("best").alias("best"))
     groups = settled.union(incoming.where("not maybe").select(columns))
     return snapshot_rows.union(rows).join(groups, "digest").select(
-        "doc_id", F.col("best.id").alias("keep_id"), F.col("copies").alias("group_size"), (F.col("doc_id") == F.col("best.id")).alias("kept"), "digest"
+        "doc_id", F.col("best.id").alias("keep_id"), F.col("copies").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("best.id")).alias("kept"), "digest"
     )
 
 
