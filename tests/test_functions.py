@@ -106,3 +106,8 @@ def test_pct_change_and_trend(spark):
         (-45.0, "DOWN"),
         (None, "START"),
     ]
+
+
+@pytest.mark.parametrize("value", [1234567890123456.8, -1234567890123456.8, 93456789012345.1, 2.0**43 - 0.002, 2.0**52 + 1, 9e18, 2.0**40 - 0.001])
+def test_large_figures_keep_their_exact_cents(spark, value):
+    assert one(spark, money_text, value, "double") == f"{value:,.2f}"

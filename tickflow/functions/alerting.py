@@ -41,13 +41,22 @@ def trend(previous: Column, diff: Column) -> Column:
 
 
 def money_text(x: Column) -> Column:
-    """Two decimals, integer part grouped by commas: 67000.5 gives ``67,000.50``, -0.001 ``-0.00``."""
-    return F.format_number(x, 2)
+    """Two decimals, integer part grouped by commas: 67000.5 gives ``67,000.50``, -0.001 ``-0.00``.
+
+    Spark formats a double from its shortest decimal form, which for large figures has too few decimals. From 2**40
+    on, whole units and cents are therefore formatted apart; from 2**63 on, Spark's digits stay.
+    """
+    size = F.abs(x)
+    whole = F.floor(size)
+    cents = F.format_number(size - whole, 2)
+    whole_text = F.format_number(F.when(cents.startswith("1"), whole + 1).otherwise(whole), 0)
+    large = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), whole_text, F.substring(cents, 2, 3))
+    return F.when((size >= 2.0**40) & (size < 2.0**63), large).otherwise(F.format_number(x, 2))
 
 
 def percent_text(x: Column) -> Column:
     """Two decimals without grouping: 1234.5 gives ``1234.50``."""
-    return F.regexp_replace(F.format_number(x, 2), ",", "")
+    return F.regexp_replace(money_text(x), ",", "")
 
 
 def alert_message(
