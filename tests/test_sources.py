@@ -1,11 +1,19 @@
 """Connectors: the record-folder topic and the webhook sender."""
 
+import os
 import time
+import urllib.error
+from contextlib import nullcontext
+from types import SimpleNamespace
 
+import pytest
+
+from tickflow.operators.sizing import broadcast_if_small
 from tickflow.sources import jdbc, landing, webhook
 from tickflow.session import run_folder
-from tickflow.sources.topic import FileTopic
+from tickflow.sources.topic import FileTopic, KafkaTopic
 from tickflow.sources.webhook import WebhookSender
+from tickflow.streaming.alerts import ReportedPrices
 
 
 def test_file_topic_offsets_grow_across_appends(spark):
@@ -66,3 +74,66 @@ def test_jdbc_writers_do_not_narrow_the_work_before_them(spark, workdir):
     target = jdbc.derby_target(f"{workdir}/sql")
     target.write(spark.range(0, 100, 1, 20), "numbers", "overwrite")
     assert target.read(spark, "numbers").count() == 100
+
+
+def test_a_table_is_read_back_in_ranges(spark, workdir):
+    target = jdbc.derby_target(f"{workdir}/sql")
+    times = spark.range(200).selectExpr("id", "timestamp_seconds(1770000000 + id * 60) AS at").union(spark.sql("SELECT -1L, CAST(NULL AS TIMESTAMP)"))
+    target.write(times, "times", "overwrite")
+    back = target.read(spark, "times", times.schema, split_by="at")
+    assert back.rdd.getNumPartitions() > 1 and sorted(back.collect()) == sorted(times.collect())
+    target.write(times.limit(0), "nothing", "overwrite")
+    assert target.read(spark, "nothing", times.schema, split_by="at").count() == 0
+
+
+@pytest.mark.parametrize(
+    "answer, status",
+    [(SimpleNamespace(status=204), 204), (urllib.error.HTTPError("http://hook", 500, "made up", None, None), 500), (OSError("made up"), None)],
+)
+def test_webhook_reports_the_status(monkeypatch, answer, status):
+    requests = []
+
+    def urlopen(request, timeout):
+        requests.append((request.full_url, request.data, request.get_method(), timeout))
+        if isinstance(answer, Exception):
+            raise answer
+        return nullcontext(answer)
+
+    monkeypatch.setattr(webhook.urllib.request, "urlopen", urlopen)
+    assert WebhookSender("http://hook", timeout=3.0)("{}") == status
+    assert requests == [("http://hook", b"{}", "POST", 3.0)]
+
+
+def test_kafka_options():
+    class Reader(dict):
+        def format(self, name):
+            return self.option("format", name)
+
+        def option(self, key, value):
+            self[key] = value
+            return self
+
+        def load(self):
+            return dict(self)
+
+    session = SimpleNamespace(read=Reader(), readStream=Reader())
+    topic = KafkaTopic(session, "broker:9092", "ticks", starting_offsets="latest", max_offsets=500)
+    common = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "ticks"}
+    assert topic.read() == common | {"startingOffsets": "earliest"}
+    assert topic.read_stream() == common | {"startingOffsets": "latest", "maxOffsetsPerTrigger": 500}
+
+
+def test_an_interrupted_first_state_is_written_again(spark, workdir):
+    os.makedirs(f"{workdir}/prices/batch=-1")
+    state = ReportedPrices(spark, f"{workdir}/prices")
+    state.seed(spark.sql("SELECT 'A' AS symbol, 2.5D AS price_usd"))
+    assert [tuple(r) for r in state.before(0).collect()] == [("A", 2.5)]
+
+
+def test_a_side_above_the_limit_is_joined_by_shuffle(spark):
+    left, small = spark.range(100), spark.range(10)
+    for limit, marked in ((0, False), (10, True)):
+        side = broadcast_if_small(small, max_rows=limit)
+        joined = left.join(side, "id")
+        assert ("strategy=broadcast" in joined._jdf.queryExecution().logical().toString()) is marked
+        assert joined.count() == 10
