@@ -11,6 +11,7 @@ from tickflow.plans import cli, jobs
 from tickflow.schemas import DAILY_SUMMARY_SCHEMA
 from tickflow.sources.jdbc import derby_target
 from tickflow.sources.topic import FileTopic
+from tickflow.streaming.silver import read_daily_silver, read_daily_summary
 
 
 def test_jobs_chain_from_frames_to_gold(spark, sf001, workdir):
@@ -26,6 +27,17 @@ def test_jobs_chain_from_frames_to_gold(spark, sf001, workdir):
     assert_same_rows(gold.collect(), expected.collect(), "cli chain")
 
 
+def test_incremental_commands_give_the_full_summary(spark, sf001, workdir):
+    topic = f"{workdir}/topic"
+    cli.main(["ingest", "--frames", os.path.join(sf001, "ticker_frames.parquet"), "--topic-dir", topic], spark)
+    stream = ["--topic-dir", topic, "--available-now", "--silver"]
+    cli.main(["stream-silver", *stream, f"{workdir}/silver", "--checkpoint", f"{workdir}/ck1"], spark)
+    cli.main(["refresh", *stream, f"{workdir}/runs", "--checkpoint", f"{workdir}/ck2", "--summary", f"{workdir}/summary"], spark)
+    expected = daily.daily_summary_of_ticks(decode_tick_records(FileTopic(spark, topic).read(), keep=[]))
+    assert_same_rows(read_daily_summary(spark, f"{workdir}/summary").collect(), expected.collect(), "refresh")
+    assert_same_rows(daily.daily_summary(read_daily_silver(spark, f"{workdir}/silver")).collect(), expected.collect(), "stream-silver")
+
+
 def test_alerts_command_writes_the_outbox(spark, sf001, workdir):
     topic = f"{workdir}/topic"
     cli.main(["ingest", "--frames", os.path.join(sf001, "ticker_frames.parquet"), "--topic-dir", topic], spark)

@@ -48,6 +48,11 @@ def scan_bronze_lines(lines: DataFrame, line_col: str = "line", keep: list[str]
     return _decode_text(lines, F.col(line_col), keep, utf8_checked=False)
 
 
+def landed_partition(object_key: Column) -> Column:
+    """The topic partition named in a landing object's key (``.../partition=2/...``), null if there is none."""
+    return F.regexp_extract(object_key, "partition=([0-9]+)", 1).try_cast("int")
+
+
 def tick_records(ticks: DataFrame) -> DataFrame:
     """Ticks as topic records: ``key`` (always null) and ``value`` (UTF-8 JSON of the tick fields)."""
     return ticks.select(F.lit(None).cast("binary").alias("key"), encode_tick_value().alias("value"))

@@ -2,7 +2,10 @@
 
     ingest          frames (Parquet folder) -> tick topic, as a batch or a stream
     land            tick topic -> bronze JSON files, as a stream
+    compact         bronze files -> a new landing folder of few files
     silver          bronze files -> silver Parquet (replaced)
+    stream-silver   tick topic -> silver Parquet by ingest day, as a stream
+    refresh         tick topic -> daily summaries of the ingest days that new records touch (Parquet), as a stream
     gold            silver -> daily summary SQL table (replaced)
     moving-average  tick topic -> moving-average changelog SQL table, as a stream
     alerts          tick topic -> alert outbox and webhook, as a stream
@@ -26,12 +29,13 @@ from tickflow.plans import jobs
 from tickflow.schemas import ALERT_STATE_SCHEMA, TICKER_FRAME_SCHEMA
 from tickflow.session import build_session, use_utc
 from tickflow.sources.jdbc import ChangelogAppender, JdbcTarget
-from tickflow.sources.landing import start_landing
+from tickflow.sources.landing import LINES_PER_FILE, compact_lines, read_landed_lines, start_landing
 from tickflow.sources.topic import DEFAULT_TOPIC, FileTopic, KafkaTopic
 from tickflow.sources.webhook import WebhookSender
 from tickflow.streaming.alerts import TRIGGER_INTERVAL, start_alerts
 from tickflow.streaming.ingest import publish_envelopes, start_envelope_ingest
 from tickflow.streaming.moving_average import start_moving_average
+from tickflow.streaming.silver import start_silver, start_summary_refresh
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> FileTopic | KafkaTopic:
@@ -85,6 +89,19 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--landing", required=True)
     p.add_argument("--silver", required=True)
 
+    p = sub.add_parser("compact")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--out", required=True, help="new landing folder")
+    p.add_argument("--lines-per-file", type=int, default=LINES_PER_FILE)
+
+    for name in ("stream-silver", "refresh"):
+        p = sub.add_parser(name)
+        _topic_args(p)
+        p.add_argument("--silver", required=True)
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--available-now", action="store_true")
+    p.add_argument("--summary", required=True, help="Parquet folder of the daily summary")
+
     p = sub.add_parser("gold")
     p.add_argument("--silver", required=True)
     _jdbc_args(p, jobs.DAILY_SUMMARY_TABLE)
@@ -135,6 +152,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         )
     elif args.command == "silver":
         jobs.silver_job(spark, args.landing, args.silver)
+    elif args.command == "compact":
+        compact_lines(read_landed_lines(spark, args.landing), args.out, args.lines_per_file)
+    elif args.command == "stream-silver":
+        query = start_silver(_topic(spark, args).read_stream(), args.silver, args.checkpoint, available_now=args.available_now)
+    elif args.command == "refresh":
+        query = start_summary_refresh(
+            _topic(spark, args).read_stream(), args.silver, args.summary, args.checkpoint, available_now=args.available_now
+        )
     elif args.command == "gold":
         jobs.gold_job(spark, args.silver, _jdbc(args), args.table)
     elif args.command == "moving-average":

@@ -14,18 +14,21 @@ return what they wrote, read back. The tables are:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickflow.operators import activity, changes, cleanse, daily, envelopes, latest, records, replay, windows
+from tickflow.operators import activity, candles, changes, cleanse, connections, daily, envelopes, latest, movers, records, replay, windows
 from tickflow.plans import jobs
 from tickflow.schemas import TOPIC_RECORD_SCHEMA
 from tickflow.session import run_folder, use_utc
 from tickflow.sources.jdbc import ChangelogAppender, derby_target
-from tickflow.sources.tables import read_named, stream_named
+from tickflow.sources.landing import compact_lines
+from tickflow.sources.tables import read_named, replace_candles, stream_named
 from tickflow.sources.topic import FileTopic
 from tickflow.sources.webhook import WebhookSender
 from tickflow.streaming.alerts import ALERT_COLUMNS, read_outbox, start_alerts
 from tickflow.streaming.control import stop_after_batches
 from tickflow.streaming.moving_average import start_moving_average
+from tickflow.streaming.silver import read_daily_silver, refresh_daily_summary, start_silver
 
 # Objects of the landing zone hold this many records, as its readers expect.
 RECORDS_PER_OBJECT = 3
@@ -97,6 +100,16 @@ def symbol_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.symbol_activity(_table(spark, folder, "ticks"))
 
 
+def daily_top_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbols whose close rose most, and the ten that fell most, for each UTC day."""
+    return movers.daily_top_movers(_table(spark, folder, "ticks"))
+
+
+def price_candles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute, hourly and daily candles per symbol, written as a gold table."""
+    return replace_candles(candles.price_candles(_table(spark, folder, "ticks")), run_folder(spark, "price_candles") + "/candles")
+
+
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and 30-second event-time bucket, the latest price against the previous report."""
     return changes.price_changes(_table(spark, folder, "ticks"))
@@ -129,6 +142,12 @@ def bronze_scan(spark: SparkSession, folder: str) -> DataFrame:
     return records.scan_bronze_lines(_table(spark, folder, "bronze_lines"))
 
 
+def bronze_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing-zone lines merged into few files per topic partition; returns the merged lines."""
+    lines = _table(spark, folder, "bronze_lines").select(records.landed_partition(F.col("object_key")).alias("partition"), "line")
+    return compact_lines(lines, run_folder(spark, "bronze_compaction") + "/bronze")
+
+
 def tick_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every tick to a tick topic as an unkeyed JSON record; returns ``(key, value)``."""
     topic = FileTopic(spark, run_folder(spark, "tick_topic_publish") + "/topic")
@@ -189,6 +208,11 @@ def stream_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.stream_symbols(_table(spark, folder, "ticker_frames"))
 
 
+def feed_connection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Frames, usable ticks, longest silence and delays of each exchange connection."""
+    return connections.connection_report(_table(spark, folder, "ticker_frames"))
+
+
 def envelope_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Normalise frames and publish each tick to a tick topic; returns the published ticks decoded."""
     topic = FileTopic(spark, run_folder(spark, "envelope_ingest") + "/topic")
@@ -275,3 +299,20 @@ def stream_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     # The whole topic is available at start, so it arrives in the first micro-batch.
     stop_after_batches(query, 1)
     return read_outbox(spark, f"{work}/outbox").select(*ALERT_COLUMNS)
+
+
+def stream_silver_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the tick topic from its earliest record into silver stored by ingest day; returns silver."""
+    use_utc(spark)
+    work = run_folder(spark, "stream_silver_job")
+    start_silver(_topic_stream(spark, folder), f"{work}/silver", f"{work}/checkpoints/silver").awaitTermination()
+    return read_daily_silver(spark, f"{work}/silver")
+
+
+def daily_summary_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise the topic up to its last UTC day, then add that day's records; returns the summaries which that replaced."""
+    topic, work = _table(spark, folder, "tick_topic"), run_folder(spark, "daily_summary_refresh_job")
+    last_day = topic.agg(F.unix_micros(F.date_trunc("day", F.max("timestamp")))).first()[0]
+    is_new = F.unix_micros("timestamp") >= F.lit(last_day)
+    refresh_daily_summary(topic.where(~is_new), 0, f"{work}/silver", f"{work}/summary")
+    return refresh_daily_summary(topic.where(is_new), 1, f"{work}/silver", f"{work}/summary")

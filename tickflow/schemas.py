@@ -43,6 +43,20 @@ TICKER_FRAME_SCHEMA = T.StructType(
     ]
 )
 
+# Cleansed topic records, stored by ingest day.
+DAILY_SILVER_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("price_usd", T.DoubleType()),
+        T.StructField("timestamp", T.LongType()),
+        T.StructField("ingest_time", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("ingest_day", T.StringType()),
+    ]
+)
+
 DAILY_SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("date", T.StringType()),

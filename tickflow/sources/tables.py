@@ -28,5 +28,11 @@ def write_silver(silver: DataFrame, path: str) -> None:
     silver.write.mode("overwrite").parquet(path)
 
 
+def replace_candles(candles: DataFrame, path: str) -> DataFrame:
+    """Replace the candle table at ``path``, one folder per width; returns it read back."""
+    candles.write.mode("overwrite").partitionBy("width").parquet(path)
+    return candles.sparkSession.read.schema(candles.schema).parquet(path).select(*candles.columns)
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
