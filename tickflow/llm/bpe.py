@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 # The split of byte-level BPE vocabularies: contractions, words, numbers, signs, white space.
 _PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _RUNS = [regex.compile(p) for p in (r"\p{L}*", r"\p{N}*", r"[^\s\p{L}\p{N}]*", r"\s*")]
+# The last single blank between two characters that are not white space (searched from the end).
+_LAST_GAP = regex.compile(r"(?r)(?<=\S) (?=\S)")
 _NO_MERGE = 1 << 30
 # From this many bytes on, keeping the pairs in a heap is faster than searching them for each merge.
 _LONG_PRETOKEN = 160
@@ -190,16 +192,24 @@ class BytePairCodec:
             return _packed(self._merge(text.encode()))
         return _packed([i for pretoken in _PRETOKEN.findall(text) for i in self._pretoken_ids(pretoken)])
 
-    def _plain(self, text: str) -> bytes:
-        """Ids of text without special tokens. Long texts are streamed; in short ones, words between single blanks are looked up whole."""
-        if len(text) > _CHUNK_CHARS:
-            return b"".join(self.encode_stream(text[i : i + _CHUNK_CHARS] for i in range(0, len(text), _CHUNK_CHARS)))
+    def _settled_ids(self, text: str) -> bytes:
+        """Ids of text that starts and ends where pretokens do. Words between single blanks are looked up whole."""
+        if not text:
+            return b""
         try:
-            lines = []
-            for line in text.split("\n"):
+            lines = text.split("\n")
+            first, *words = lines[0].split(" ")
+            if not first and words:  # the blank belongs to the word after it
+                start, lines = b"".join(map(self._spaced.__getitem__, words)), lines[1:]
+                if not lines:
+                    return start
+                parts = [start]
+            else:
+                parts = []
+            for line in lines:
                 first, *words = line.split(" ")
-                lines.append(self._bare[first] + b"".join(map(self._spaced.__getitem__, words)))
-            return self._newline.join(lines)
+                parts.append(self._bare[first] + b"".join(map(self._spaced.__getitem__, words)))
+            return self._newline.join(parts)
         except _OddSpacing:
             return b"".join(map(self._cached_ids, _PRETOKEN.findall(text)))
 
@@ -213,16 +223,18 @@ class BytePairCodec:
         """Ids of a whole text; the strings of special tokens in it give their own ids."""
         if not text:
             return b""
+        stream = lambda part: b"".join(self.encode_stream(part[i : i + _CHUNK_CHARS] for i in range(0, len(part), _CHUNK_CHARS)))
         if self._split_special is None or not any(s in text for s in self.special):
-            return self._plain(text)
+            return stream(text)
         parts = self._split_special.split(text)
-        return b"".join(_packed([self.special[p]]) if p in self.special else self._plain(p) for p in parts if p)
+        return b"".join(_packed([self.special[p]]) if p in self.special else stream(p) for p in parts if p)
 
     def encode_stream(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """Ids of a text given in chunks, emitted once stable; special tokens are ordinary text here.
 
-        What is held back is the last pretoken of the text so far, and of that only the bytes within
-        the sufficient lookahead.
+        A single blank between two words ends a pretoken whatever follows, so all before the last one is
+        emitted. What is held back is the last pretoken of the text so far, and of that only the bytes
+        within the sufficient lookahead.
         """
         held, run, rest = "", None, b""  # run: the kind of the unfinished pretoken whose bytes ``rest`` holds
         for chunk in chunks:
@@ -240,6 +252,9 @@ class BytePairCodec:
                     continue
                 yield _packed(self._merge(rest) if rest else [])
                 run, rest = None, b""
+            if gap := _LAST_GAP.search(held):
+                yield self._settled_ids(held[: gap.start()])
+                held = held[gap.start() :]
             tokens = _PRETOKEN.findall(held)
             # White space can still join what follows, and so can a quote or the blank before a word.
             keep = 2 if len(tokens) > 1 and (_is_blank(tokens[-1]) or tokens[-2][-1] == "'") else 1
@@ -254,7 +269,7 @@ class BytePairCodec:
         if run is not None:
             rest += held.encode()
             held = ""
-        yield _packed(self._merge(rest) if rest else []) + self._pretokens_ids(held)
+        yield _packed(self._merge(rest) if rest else []) + self._settled_ids(held)
 
     def decode_stream(self, chunks: Iterable[bytes]) -> Iterator[str]:
         """Text of ids given in chunks; bytes that are not UTF-8 become U+FFFD."""
