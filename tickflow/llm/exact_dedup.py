@@ -100,7 +100,9 @@ def resolve_copies(rows: DataFrame, snapshot_rows: DataFrame, path: str) -> Data
     # A false positive of a filter meets no equal digest here and stays a group of its own.
     met = snapshot.texts.select(columns).union(incoming.where("maybe").select(columns))
     settled = met.groupBy("digest").agg(F.sum("copies").alias("copies"), F.min("best").alias("best"))
-    groups = settled.union(incoming.where("not maybe").select(columns))
+    # Stored first, so that Spark can split a join partition in which one text holds most rows.
+    settled.union(incoming.where("not maybe").select(columns)).write.parquet(f"{path}/groups")
+    groups = rows.sparkSession.read.parquet(f"{path}/groups")
     return snapshot_rows.union(rows).join(groups, "digest").select(
         "doc_id", F.col("best.id").alias("keep_id"), F.col("copies").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("best.id")).alias("kept"), "digest"
     )
