@@ -57,9 +57,9 @@ RULES = (
 
 
 class BlobLedger:
-    """The ledger's two tables under ``path``: ``versions`` (path, blob) and ``scans`` (blob, rules, spans).
+    """The ledger's tables under ``path``: ``versions`` (path, blob), ``scans`` (blob, rules, spans) and the ``findings`` of each scan.
 
-    Both are only appended to. A row of ``scans`` holds its findings, so a job that dies leaves no blob
+    All are only appended to. A row of ``scans`` holds its findings, so a job that dies leaves no blob
     marked as scanned without them.
     """
 
@@ -81,7 +81,8 @@ class BlobLedger:
         """
         text = F.coalesce(F.col(text_col), F.lit(""))
         versions = texts.select(F.col(id_col).alias("path"), text.alias("text"), F.sha2(text, 256).alias("blob_id"))
-        folder = f"{self.path}/versions/{uuid.uuid4().hex}"
+        scan = uuid.uuid4().hex
+        folder = f"{self.path}/versions/{scan}"
         versions.select("path", "blob_id").write.parquet(folder)
         paths = self.spark.read.parquet(folder)
 
@@ -107,7 +108,10 @@ class BlobLedger:
             F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], order[s["kind"]], s["end"], s["kind"], s["score"]))),
             lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")),
         )
-        findings = self.findings(rules).select("blob_id", by_start.alias("secrets"))
+        # Stored first, so that Spark can split a join partition in which one blob holds most paths.
+        found_path = f"{self.path}/findings/{scan}"
+        self.findings(rules).join(sources, "blob_id", "left_semi").select("blob_id", by_start.alias("secrets")).write.parquet(found_path)
+        findings = self.spark.read.parquet(found_path)
         return paths.join(findings, "blob_id", "left").select(
             F.col("path").alias(id_col), "blob_id", F.coalesce("secrets", no_spans()).alias("secrets")
         )
