@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, folder)`` and returns what the next one reads: documents in a known
-language, one of each set of equal texts, one of each group of near-duplicates, personal data replaced by
+Each stage takes ``(spark, docs, folder)`` and returns what the next one reads: documents with something to
+read, one of each set of equal texts, one of each group of near-duplicates, personal data replaced by
 its kind, and the packed sequences. ``run`` writes every stage as Parquet under the checkpoint folder.
 """
 
@@ -25,9 +25,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: nothing to read in them."""
-    found = predict_language(docs, language_model(docs), keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != UNKNOWN_LANGUAGE).select(docs.columns)
+    """Drop documents without a letter: nothing to read in them. Others stay even if their language cannot be told."""
+    model = language_model(docs) if "lang" in docs.columns else None
+    found = predict_language(docs, model, keep=tuple(docs.columns))
+    return found.where((F.col("lang_pred") != UNKNOWN_LANGUAGE) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
