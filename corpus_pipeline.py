@@ -19,9 +19,20 @@ from tickflow.session import run_folder
 from tickflow.sources.tables import read_named
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    # The ids are the narrow side: hashing them spares sorting the texts.
-    return docs.join(dropped.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``: an integer of each row's own that grows with doc_id. Rows equal in id and text become one."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    rows = docs.dropDuplicates(["doc_id", "text"]).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    # Stored, since computing the rows again could number them differently.
+    path = run_folder(spark, "row_keys")
+    rows.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    # The keys are the narrow side: hashing them spares sorting the texts.
+    return rows.join(dropped.hint("shuffle_hash"), "row_key", "left_anti")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,15 +43,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the longest of equal texts. Rows that share an id stay or go together, but a repeated row stays once."""
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id", "text"])
-    return _without(docs, exact_duplicates(docs, run_folder(spark, "exact_dedup")).where("not kept"))
+    """Keep the longest of equal texts, also where different texts share an id or have none."""
+    rows = _keyed(spark, docs)
+    found = exact_duplicates(rows, run_folder(spark, "exact_dedup"), id_col="row_key")
+    return _without(rows, found.where("not kept").select(F.col("doc_id").alias("row_key"))).select(docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the first document of each group of near-duplicates, also where documents share an id or have none."""
+    rows = _keyed(spark, docs)
+    found = near_duplicates(rows, id_col="row_key")
+    return _without(rows, found.where("row_key != component_id").select("row_key")).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
