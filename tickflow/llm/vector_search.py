@@ -20,8 +20,13 @@ _BLOCK_QUERIES = 2_048
 _FIRST_DEPTH = 32
 
 
-def threshold_top_k(vectors: np.ndarray, ids: np.ndarray, orders: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best rows of ``vectors``, ties to smaller ids. ``orders[:, d]`` sorts dimension d upward."""
+def threshold_top_k(
+    vectors: np.ndarray, ids: np.ndarray, orders: np.ndarray, query: np.ndarray, k: int, repeated: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best ids of ``vectors`` and their best scores, ties to smaller ids. ``orders[:, d]`` sorts dimension d upward.
+
+    ``repeated`` tells whether ``ids`` may hold an id more than once.
+    """
     n = len(vectors)
     used = np.flatnonzero(query)
     up = query[used] > 0
@@ -42,6 +47,10 @@ def threshold_top_k(vectors: np.ndarray, ids: np.ndarray, orders: np.ndarray, qu
         seen |= fresh
         new = np.flatnonzero(fresh)
         best_ids, best = np.concatenate([best_ids, ids[new]]), np.concatenate([best, vectors[new] @ query])
+        if repeated:
+            down = np.argsort(-best, kind="stable")
+            first = down[np.unique(best_ids[down], return_index=True)[1]]
+            best_ids, best = best_ids[first], best[first]
         if len(best) > k:
             near = best >= np.partition(best, len(best) - k)[len(best) - k]
             best_ids, best = best_ids[near], best[near]
@@ -65,9 +74,10 @@ def _search(k: int):
             if width * float(np.abs(vectors).max(initial=0)) * float(np.abs(wanted).max(initial=0)) < 2**53:
                 vectors, wanted = vectors.astype(float), wanted.astype(float)
             orders = np.argsort(vectors, axis=0, kind="stable")
+            repeated = len(np.unique(ids)) < len(ids)
             for query_id, query in zip(queries["id"], wanted):
                 # One more than k, as the query's own vector may be among them.
-                near, scores = threshold_top_k(vectors, ids, orders, query, k + 1)
+                near, scores = threshold_top_k(vectors, ids, orders, query, k + 1, repeated)
                 other = near != query_id
                 found["query_id"] += [query_id] * int(other.sum())
                 found["vec_id"] += near[other].tolist()
@@ -82,7 +92,8 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col:
 
     Components count as whole multiples of 1/1024, rounded down, so scores are exact integers; they must
     fit a 64-bit integer. Vectors that are null or empty, or hold null, NaN or infinite components, or have no id, take no part; a
-    shorter vector counts as padded with zeros. Ids are integers; of rows that repeat one, the smallest vector counts.
+    shorter vector counts as padded with zeros. Ids are integers; different vectors under one id are all searched and all ask, and the
+    best score of each pair of ids counts.
     """
     v = F.col(vector_col)
     finite = v.isNotNull() & F.forall(v, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) != float("inf")), F.lit(False)))
@@ -91,10 +102,10 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col:
     rows = vectors.where(named).select(
         F.col(id_col).cast("bigint").alias("id"), scaled.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
-    usable = rows.groupBy("id").agg(F.min("v").alias("v"), F.max("asks").alias("asks"))
+    usable = rows.groupBy("id", "v").agg(F.max("asks").alias("asks"))
     total, asked = usable.select("id", "asks").agg(F.count("*"), F.count_if("asks")).first()
     blocks, query_blocks = max(1, -(-total // _BLOCK_VECTORS)), max(1, -(-asked // _BLOCK_QUERIES))
-    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
+    deal = lambda n: F.pmod(F.xxhash64("id", "v"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
     candidates = usable.select("id", "v", deal(blocks).alias("block"), every(query_blocks).alias("asking"))
     queries = usable.where("asks").select("id", "v", deal(query_blocks).alias("asking"), every(blocks).alias("block"))
@@ -102,6 +113,8 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col:
         queries.groupBy("block", "asking")
         .cogroup(candidates.groupBy("block", "asking"))
         .applyInPandas(_search(k), "query_id bigint, vec_id bigint, score bigint")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
