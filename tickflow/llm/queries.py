@@ -1,7 +1,7 @@
 """The corpus queries over a data folder: each applies one operator to a whole table.
 
 Every function takes ``(spark, folder)``, where ``folder`` holds ``documents`` (doc_id, text, lang,
-source), ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding) as Parquet.
+source), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.bpe import encode_and_decode
 from tickflow.llm.exact_dedup import exact_duplicates
+from tickflow.llm.lexical_search import top_documents
+from tickflow.llm.minhash_dedup import near_duplicates as similar_by_shingles
 from tickflow.llm.models import language_model, predict_language, quality_model, score_quality, score_toxicity, toxicity_model
 from tickflow.llm.packing import pack_documents
 from tickflow.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
@@ -69,6 +71,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest id among the documents that share at least 80 % of their pairs of neighbouring words, directly or over others."""
+    return similar_by_shingles(read_named(spark, folder, "documents"), words=2)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return top_documents(read_named(spark, folder, "documents"), read_named(spark, folder, "benchmark"))
+
+
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of all with an equal text."""
     found = exact_duplicates(read_named(spark, folder, "documents"), run_folder(spark, "exact_dedup"))
