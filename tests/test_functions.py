@@ -1,5 +1,8 @@
 """Scalar expressions on hand-made values."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,14 +48,26 @@ def test_symbol_from_stream(spark, stream, symbol):
         ("", None),
         ("-", None),
         ("null", None),
-        ("NaN", None),
-        ("Infinity", None),
+        ("1_000.2_5", 1000.25),
+        ("1__0", None),
+        ("_1", None),
+        ("1_", None),
+        ("\xa07\u2003", 7.0),
+        ("Infinity", float("inf")),
+        ("-inf", float("-inf")),
+        ("infinite", None),
+        ("1d", None),
     ],
 )
 def test_price_from_text(spark, text, price):
     assert one(spark, price_from_text, text, "string") == price
 
 
+@pytest.mark.parametrize("text", ["nan", "NaN", "-NAN"])
+def test_price_from_text_reads_nan(spark, text):
+    assert math.isnan(one(spark, price_from_text, text, "string"))
+
+
 @pytest.mark.parametrize("ms, s", [(1704067200999, 1704067200), (1704067201000, 1704067201), (-1500, -1), (None, None)])
 def test_millis_to_seconds_truncates(spark, ms, s):
     assert one(spark, millis_to_seconds, ms, "bigint") == s
@@ -111,3 +126,11 @@ def test_pct_change_and_trend(spark):
 @pytest.mark.parametrize("value", [1234567890123456.8, -1234567890123456.8, 93456789012345.1, 2.0**43 - 0.002, 2.0**52 + 1, 9e18, 2.0**40 - 0.001])
 def test_large_figures_keep_their_exact_cents(spark, value):
     assert one(spark, money_text, value, "double") == f"{value:,.2f}"
+
+
+def test_very_large_figures_have_all_their_digits(spark):
+    rng = random.Random(3)
+    values = [2.0**63, -(2.0**64), 1e19, 1e22, 1e23, -1.5e300, 1.7976931348623157e308] + [rng.random() * 2.0 ** rng.randrange(63, 1024) * 2 for _ in range(300)]
+    values = [v for v in values if abs(v) < float("inf")]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", money_text(F.col("x")).alias("y")).collect()
+    assert [r.y for r in rows] == [f"{r.x:,.2f}" for r in rows]

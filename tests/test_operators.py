@@ -164,6 +164,10 @@ ENVELOPES = [
     (12, '{"stream":"btcusdt@depth20","data":{"E":1704067200999,"bids":[]}}', None),
     (13, '{"stream":"solusdt@ticker"}', None),
     (14, '{"stream":"solusdt@ticker","data":{"c":"1","E":17', None),
+    (15, '{"stream":"ausdt@ticker","data":{"c":"1_000","E":1000}}', ("A", 1000.0, 1)),
+    (16, '{"stream":"ausdt@ticker","data":{"c":"-Infinity","E":1000}}', ("A", -math.inf, 1)),
+    (17, '{"stream":"ausdt@ticker","data":{"c":NaN,"E":1000}}', None),
+    (18, '{"stream":"ausdt@ticker","data":{"c":"1","E":1000}}] junk', None),
 ]
 
 
@@ -306,6 +310,10 @@ def test_json_types_count_at_the_top_level_only(spark):
         '{"symbol":{"symbol":"x"},"price_usd":"NaN"}': (None, None, None),
         '{"symbol":"a"}{"symbol":"b"}': (None, None, None),
         '{"symbol":"a"} }': (None, None, None),
+        '{"symbol":"A","price_usd":1.0}] junk': (None, None, None),
+        """{'symbol':"A"}""": (None, None, None),
+        '{"symbol":"A","price_usd":-Infinity,"extra":{"price_usd":"9"}}': ("A", -math.inf, None),
+        '{"symbol":"A","price_usd":true,"timestamp":7}': ("A", None, 7),
     }
     lines = spark.createDataFrame([(c,) for c in cases], "line string")
     got = {r.line: (r.symbol, r.price_usd, r.timestamp) for r in records.scan_bronze_lines(lines, keep=["line"]).collect()}

@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from tickflow.schemas import TICK_FIELDS
 
 
-# Text fields are parsed as variants, which keep the JSON type of the field itself.
-_PARSE_SCHEMA = "array<struct<symbol:variant,price_usd:double,timestamp:bigint,ingest_time:variant>>"
+# Text fields and the price are parsed as variants, which keep the JSON type of the field itself.
+_TICK_FIELDS = "symbol:variant,price_usd:variant,timestamp:bigint,ingest_time:variant"
 
+# Closes the array in which a text is parsed.
+_MARK = "`#end`"
 
-def parse_one_object(text: Column, element: str) -> Column:
-    """``text`` parsed as ``element`` (a one-field array type's DDL), null unless it is exactly one JSON object.
 
-    Spark's parser ignores what follows a complete value. Within brackets nothing can follow unnoticed:
-    a second object makes the whole invalid.
+def parse_one_object(text: Column, fields: str, **options: str) -> Column:
+    """``text`` parsed as a JSON object with the given ``fields`` (DDL), for ``only_object`` to check.
+
+    Spark's parser ignores what follows a complete value. The text is therefore parsed as the first element of an
+    array that ends with an object of our own: whatever else the text holds displaces that one or hides it.
     """
-    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), element)
-    return F.when(text.rlike(r"^\s*\{"), one)
+    framed = F.concat(F.lit("["), text, F.lit(',{"#end":1}]'))
+    parsed = F.from_json(framed, f"array<struct<{fields},{_MARK}:int>>", {"allowSingleQuotes": "false", **options})
+    return F.when(text.rlike(r"^\s*\{"), parsed)
+
+
+def only_object(parsed: Column) -> Column:
+    """The object that ``parse_one_object`` has read; null unless the text is exactly one JSON object."""
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["#end"] == 1), F.get(parsed, F.lit(0)))
 
 
 def json_text(value: Column) -> Column:
@@ -27,9 +36,18 @@ def json_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
+def json_number(value: Column, text: Column, name: str) -> Column:
+    """The double of a variant that holds a JSON number; null for any other JSON type.
+
+    A variant keeps no sign of zero, so that is looked up in ``text``, where the number belongs to the field ``name``.
+    """
+    number = F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.variant_get(value, "$", "double"))
+    return F.when((number == 0) & text.rlike(rf'"{name}"\s*:\s*-'), F.lit(-0.0)).otherwise(number)
+
+
 def parse_tick_json(text: Column) -> Column:
     """Spark's parse of tick JSON with the explicit schema (before the type checks of ``typed_tick_fields``)."""
-    return parse_one_object(text, _PARSE_SCHEMA)
+    return parse_one_object(text, _TICK_FIELDS)
 
 
 def parse_fence() -> Column:
@@ -57,18 +75,14 @@ def typed_tick_fields(parsed: Column, text: Column, readable: Column | None = No
     Pass ``parsed`` as a column of an earlier projection (see ``parse_fence``): taking fields of
     ``from_json`` directly lets the optimizer split it into one parse per field.
     """
-    ok = F.size(parsed) == 1
+    tick = only_object(parsed)
     if readable is not None:
-        ok = ok & readable
-    tick = parsed[0]
-    # Spark reads the quoted words "NaN" and "Infinity" as doubles, but no other quoted price.
-    price = tick["price_usd"]
-    quoted = (F.isnan(price) | (F.abs(price) == float("inf"))) & text.rlike(r'"price_usd"\s*:\s*"')
+        tick = F.when(readable, tick)
     return [
-        F.when(ok, json_text(tick["symbol"])).alias("symbol"),
-        F.when(ok & ~F.coalesce(quoted, F.lit(False)), price).alias("price_usd"),
-        F.when(ok, tick["timestamp"]).alias("timestamp"),
-        F.when(ok, json_text(tick["ingest_time"])).alias("ingest_time"),
+        json_text(tick["symbol"]).alias("symbol"),
+        json_number(tick["price_usd"], text, "price_usd").alias("price_usd"),
+        tick["timestamp"].alias("timestamp"),
+        json_text(tick["ingest_time"]).alias("ingest_time"),
     ]
 
 
