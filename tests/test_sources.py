@@ -54,8 +54,9 @@ def test_a_hanging_webhook_does_not_hold_up_the_task():
         time.sleep(30)
 
     started = time.monotonic()
-    webhook._send_all(slow, "payload", seconds=1.0)([{"payload": str(i)} for i in range(100)])
+    tried = webhook._try_in_time(slow, seconds=1.0)([str(i) for i in range(100)])
     assert time.monotonic() - started < 5 and len(sent) == webhook.SENDERS_PER_TASK
+    assert sorted(str(i) for i, _ in tried) == sorted(sent) and {status for _, status in tried} == {None}
 
 
 def test_every_alert_is_sent_once_and_failures_are_skipped():
@@ -65,9 +66,11 @@ def test_every_alert_is_sent_once_and_failures_are_skipped():
         sent.append(payload)
         if payload == "7":
             raise OSError("made-up failure")
+        return 204
 
-    webhook._send_all(sender, "payload", seconds=10.0)([{"payload": str(i)} for i in range(50)])
+    tried = webhook._try_in_time(sender, seconds=float("inf"))([str(i) for i in range(50)])
     assert sorted(sent, key=int) == [str(i) for i in range(50)]
+    assert sorted(tried) == [(i, None if i == 7 else 204) for i in range(50)]
 
 
 def test_jdbc_writers_do_not_narrow_the_work_before_them(spark, workdir):
@@ -124,7 +127,7 @@ def test_kafka_options():
 
 
 def test_an_interrupted_first_state_is_written_again(spark, workdir):
-    os.makedirs(f"{workdir}/prices/batch=-1")
+    os.makedirs(f"{workdir}/prices/base/batch=-1")
     state = ReportedPrices(spark, f"{workdir}/prices")
     state.seed(spark.sql("SELECT 'A' AS symbol, 2.5D AS price_usd"))
     assert [tuple(r) for r in state.before(0).collect()] == [("A", 2.5)]

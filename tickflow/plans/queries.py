@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import activity, candles, changes, cleanse, connections, daily, envelopes, latest, movers, records, replay, windows
+from tickflow.operators import activity, candles, changes, cleanse, connections, daily, envelopes, history, latest, movers, records, replay, windows
 from tickflow.plans import jobs
 from tickflow.schemas import TOPIC_RECORD_SCHEMA
 from tickflow.session import run_folder, use_utc
@@ -184,6 +184,20 @@ def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def alert_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Send the replayed alerts through a sender that manages three in 30 seconds; returns the ledger of tries."""
+    alerts = replay.alert_replay(_table(spark, folder, "tick_topic"), _table(spark, folder, "alert_state"))
+    return jobs.deliver_history(alerts, WebhookSender(None), run_folder(spark, "alert_delivery_job"))
+
+
+def alert_state_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of time in which a symbol's last reported price stayed the same, from the stored price changes."""
+    state, path = _table(spark, folder, "alert_state"), run_folder(spark, "alert_state_history_job") + "/changes"
+    alerts = replay.alert_replay(_table(spark, folder, "tick_topic"), state)
+    history.price_changes_of(alerts, state).write.parquet(path)
+    return history.price_stretches(spark.read.parquet(path))
+
+
 def alert_state_after(spark: SparkSession, folder: str) -> DataFrame:
     """Last reported price per symbol after the replay: the state a restarted job resumes from."""
     state = _table(spark, folder, "alert_state")

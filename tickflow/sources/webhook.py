@@ -1,24 +1,24 @@
-"""Alert delivery to a chat webhook.
+"""Messages to a chat webhook.
 
-One POST per alert with a 10 s timeout, several at a time, from the executors (``foreachPartition``),
-never retried; a task stops sending after 20 s, so that a webhook that hangs cannot hold up the job.
-Without a URL delivery is skipped. Failures are logged; they do not fail the batch, and the alert
-job's state advances regardless, so the outbox table is the record of what should have been sent.
+One POST per message with a 10 s timeout, several at a time, from the executors, never retried. Without a URL nothing is
+sent. A task stops taking messages when its time is up, so that a webhook that hangs cannot hold up the job, and
+reports those it has tried: the caller keeps the others for later. Failures are logged.
 """
 
 from __future__ import annotations
 
 import logging
-import queue
 import sys
 import threading
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
@@ -57,35 +57,54 @@ class WebhookSender:
         return status
 
 
-def _send_all(sender: Callable[[str], object], payload_col: str, seconds: float):
-    def send(rows: Iterable) -> None:
-        waiting: queue.Queue = queue.Queue(maxsize=SENDERS_PER_TASK)
-        deadline = time.monotonic() + seconds
+def _try_in_time(sender: Callable[[str], object], seconds: float):
+    """A function from payloads to the ``(index, status)`` of those handed to ``sender`` within ``seconds``."""
+
+    def send(payloads: list[str]) -> list[tuple[int, int | None]]:
+        deadline, lock = time.monotonic() + seconds, threading.Lock()
+        waiting, tried, statuses = iter(enumerate(payloads)), [], {}
 
         def work() -> None:
-            while (payload := waiting.get()) is not None:
+            while True:
+                with lock:
+                    at, payload = next(waiting, (None, None)) if time.monotonic() < deadline else (None, None)
+                    if at is None:
+                        return
+                    tried.append(at)
                 try:
-                    sender(payload)
-                except Exception as err:  # one failed message must not fail or repeat the batch
-                    log.error("alert delivery failed: %s", err)
+                    status = sender(payload)
+                    statuses[at] = status if isinstance(status, int) else None
+                except Exception as err:  # one failed message must not fail or repeat the others
+                    log.error("message delivery failed: %s", err)
 
         # Daemon threads: one that still waits for an answer does not keep the task from ending.
-        threads = [threading.Thread(target=work, daemon=True) for _ in range(SENDERS_PER_TASK)]
+        threads = [threading.Thread(target=work, daemon=True) for _ in range(min(SENDERS_PER_TASK, len(payloads)))]
         for thread in threads:
             thread.start()
-        try:
-            for payload in [*(row[payload_col] for row in rows), *[None] * len(threads)]:
-                waiting.put(payload, timeout=max(0.0, deadline - time.monotonic()))
-            for thread in threads:
-                thread.join(max(0.0, deadline - time.monotonic()))
-        except queue.Full:
-            log.error("alert delivery stopped after %s s; the outbox has all alerts", seconds)
+        for thread in threads:
+            thread.join(None if seconds == float("inf") else max(0.0, deadline - time.monotonic()))
+        with lock:
+            deadline = 0.0
+            return [(at, statuses.get(at)) for at in tried]
 
     return send
 
 
-def deliver(alerts: DataFrame, sender: Callable[[str], object], payload_col: str = "payload", seconds: float = BATCH_SECONDS) -> None:
-    """Send each alert's payload with ``sender``, from the executors holding the alerts."""
+def try_messages(messages: DataFrame, sender: Callable[[str], object], payload_col: str = "payload", seconds: float = BATCH_SECONDS) -> DataFrame:
+    """The rows of ``messages`` that were sent, or failed to be, with the HTTP ``status`` in place of the payload.
+
+    Every evaluation of the result sends, so write it once and read what was written. Each task gives up after ``seconds``.
+    """
     # The sender ships with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    alerts.select(payload_col).foreachPartition(_send_all(sender, payload_col, seconds))
+    send, keys = _try_in_time(sender, seconds), [c for c in messages.columns if c != payload_col]
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if rows is not None and rows.num_rows:
+            tried = send(rows.column(payload_col).to_pylist())
+            kept = rows.select(keys).take(pa.array([at for at, _ in tried], pa.int64()))
+            yield from kept.append_column("status", pa.array([status for _, status in tried], pa.int32())).to_batches()
+
+    schema = T.StructType([*(messages.schema[k] for k in keys), T.StructField("status", T.IntegerType())])
+    return messages.select(*keys, payload_col).mapInArrow(convert, schema)
