@@ -154,9 +154,9 @@ def near_duplicates(
     filed.join(buckets, "bucket").select("leader", "id", "n_shingles").distinct().write.parquet(f"{folder}/groups")
     members = spark.read.parquet(f"{folder}/groups")
 
-    # Of rows that share an id, any text with the class's set will do; others only add to what is compared.
-    asked = members.select("id").distinct()
-    _shingle_sets(texts.join(asked, "id", "left_semi"), words).distinct().write.parquet(f"{folder}/sets")
+    # The ids are the narrow side: hashing them spares sorting the texts. Repeated rows lie together after the join.
+    asked = members.select("id").distinct().hint("shuffle_hash")
+    _shingle_sets(texts.join(asked, "id", "left_semi").distinct(), words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     weights = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / _SHINGLES_PER_TASK).alias("blocks"))
