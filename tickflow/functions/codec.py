@@ -12,7 +12,7 @@ from tickflow.schemas import TICK_FIELDS
 _TICK_FIELDS = "symbol:variant,price_usd:variant,timestamp:bigint,ingest_time:variant"
 
 # Closes the array in which a text is parsed.
-_MARK = "`#end`"
+_MARK = "#end"
 
 
 def parse_one_object(text: Column, fields: str, **options: str) -> Column:
@@ -21,14 +21,31 @@ def parse_one_object(text: Column, fields: str, **options: str) -> Column:
     Spark's parser ignores what follows a complete value. The text is therefore parsed as the first element of an
     array that ends with an object of our own: whatever else the text holds displaces that one or hides it.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"#end":1}]'))
-    parsed = F.from_json(framed, f"array<struct<{fields},{_MARK}:int>>", {"allowSingleQuotes": "false", **options})
-    return F.when(text.rlike(r"^\s*\{"), parsed)
+    return _parse_framed(text, f"struct<{fields},`{_MARK}`:int>", options)
+
+
+def _parse_framed(text: Column, element: str, options: dict[str, str]) -> Column:
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":1}}]'))
+    return F.when(text.rlike(r"^\s*\{"), F.from_json(framed, f"array<{element}>", {"allowSingleQuotes": "false", **options}))
 
 
 def only_object(parsed: Column) -> Column:
     """The object that ``parse_one_object`` has read; null unless the text is exactly one JSON object."""
-    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["#end"] == 1), F.get(parsed, F.lit(0)))
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_MARK] == 1), F.get(parsed, F.lit(0)))
+
+
+def parse_entries(text: Column) -> Column:
+    """``text`` parsed as a JSON object with any fields, for ``only_entries`` to check."""
+    return _parse_framed(text, "map<string,variant>", {})
+
+
+def only_entries(parsed: Column) -> Column:
+    """The ``(key, value)`` entries of the object that ``parse_entries`` has read, the last one of each key; null unless
+    the text is exactly one JSON object."""
+    entries, keys = F.map_entries(F.get(parsed, F.lit(0))), F.map_keys(F.get(parsed, F.lit(0)))
+    last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
+    whole = (F.size(parsed) == 2) & F.array_contains(F.map_keys(F.get(parsed, F.lit(1))), _MARK)
+    return F.when(whole, F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(entries))
 
 
 def json_text(value: Column) -> Column:

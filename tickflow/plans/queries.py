@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import activity, candles, changes, cleanse, connections, daily, envelopes, history, latest, movers, records, replay, windows
+from tickflow.operators import activity, candles, census, changes, cleanse, connections, daily, envelopes, history, lateness, latest, movers, records, replay, windows
 from tickflow.plans import jobs
 from tickflow.schemas import TOPIC_RECORD_SCHEMA
 from tickflow.session import run_folder, use_utc
@@ -142,6 +142,11 @@ def bronze_scan(spark: SparkSession, folder: str) -> DataFrame:
     return records.scan_bronze_lines(_table(spark, folder, "bronze_lines"))
 
 
+def bronze_field_census(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of the landing-zone lines with their JSON types and how often they occur."""
+    return census.field_census(_table(spark, folder, "bronze_lines"))
+
+
 def bronze_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Landing-zone lines merged into few files per topic partition; returns the merged lines."""
     lines = _table(spark, folder, "bronze_lines").select(records.landed_partition(F.col("object_key")).alias("partition"), "line")
@@ -154,6 +159,15 @@ def tick_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_ticks(_table(spark, folder, "ticks"), topic).select("key", "value")
 
 
+def period_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and monthly summaries of the topic, whose records arrive in one run per UTC day."""
+    work = run_folder(spark, "period_summary_job")
+    # All runs are stored in one pass; stored one by one, their totals would be the same.
+    records_by_run = _table(spark, folder, "tick_topic").withColumn("run", F.date_format("timestamp", "yyyyMMdd").cast("int"))
+    jobs.store_run_totals(records_by_run, f"{work}/totals")
+    return jobs.period_summary_job(spark, f"{work}/totals", f"{work}/summary")
+
+
 def topic_moving_average_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The whole moving-average history recomputed from the topic in one batch."""
     decoded = records.decode_tick_records(_table(spark, folder, "tick_topic"), keep=[])
@@ -165,6 +179,17 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return replay.late_data_changelog(_table(spark, folder, "tick_topic"))
 
 
+def late_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hourly micro-batch of the topic, the records that came too late and the window values they missed."""
+    return lateness.late_data_report(_table(spark, folder, "tick_topic"))
+
+
+def moving_average_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the moving average as the stream leaves it, then correct the windows that miss late records; returns those."""
+    topic, work = _table(spark, folder, "tick_topic"), run_folder(spark, "moving_average_repair_job")
+    return jobs.repair_moving_average(topic, changelog_compaction(spark, folder), work)
+
+
 def changelog_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The newest changelog row per window and symbol."""
     return replay.compact_changelog(replay.late_data_changelog(_table(spark, folder, "tick_topic")))

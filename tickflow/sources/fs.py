@@ -1,4 +1,4 @@
-"""Folder listing and removal through the Hadoop file system of the session, so paths may be local, HDFS or S3."""
+"""Folder listing and small files through the Hadoop file system of the session, so paths may be local, HDFS or S3."""
 
 from __future__ import annotations
 
@@ -30,7 +30,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def delete_tree(spark: SparkSession, path: str) -> None:
-    """Delete ``path`` and everything under it. Callers pass only folders they created."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing one of the same name."""
     fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, True)
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()

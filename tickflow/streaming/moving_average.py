@@ -9,6 +9,7 @@ watermark passes its end, and records arriving for closed windows are dropped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.functions.timekeys import event_time
 from tickflow.operators.records import decode_tick_records
 from tickflow.operators.windows import flatten_window
+from tickflow.streaming.progress import LateRowLog
 
 WINDOW = "5 minutes"
 SLIDE = "1 minute"
@@ -51,14 +53,20 @@ def start_moving_average(
     available_now: bool = False,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    late_log: str | None = None,
 ) -> StreamingQuery:
     """Start the job over a stream of topic records; ``sink`` receives each batch's changed windows.
 
     ``state_partitions`` sets the number of window-state partitions on the first start; the
     checkpoint keeps that number for every restart, so size it for the cluster, not the session.
+    ``late_log`` names a folder for the stream's count of dropped rows per batch (``read_late_rows``).
     """
     means = windowed_means(decode_tick_records(records, keep=[]))
     writer = means.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if late_log:
+        name = f"moving_average_{uuid.uuid4().hex}"
+        writer = writer.queryName(name)
+        records.sparkSession.streams.addListener(LateRowLog(records.sparkSession, late_log, name))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

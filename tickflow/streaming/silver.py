@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.timekeys import ingest_day
 from tickflow.operators.cleanse import cleanse_silver
-from tickflow.operators.daily import summarize_by_day
+from tickflow.operators.daily import summary_of_totals
 from tickflow.operators.records import decode_tick_records
+from tickflow.operators.totals import TOTALS, merge_totals, price_totals
 from tickflow.schemas import DAILY_SILVER_SCHEMA, DAILY_SUMMARY_SCHEMA
+from tickflow.sources.fs import list_names
 
 
 def silver_records(records: DataFrame) -> DataFrame:
@@ -40,26 +41,46 @@ def read_daily_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return spark.read.schema(DAILY_SILVER_SCHEMA).parquet(silver_path)
 
 
+_DAY, _UPTO = "ingest_day=", "upto="
+_DAY_TOTALS = f"symbol string, {TOTALS}, ingest_day string"
+
+
+def _earlier_totals(spark: SparkSession, path: str, days: list[str], run: int) -> DataFrame:
+    """The price totals of ``days`` (folder names) as they were before ``run``: one small table for each day."""
+    found = []
+    for day in days:
+        versions = [int(name[len(_UPTO):]) for name in list_names(spark, f"{path}/{day}") if name.startswith(_UPTO)]
+        found += [f"{path}/{day}/{_UPTO}{v}" for v in [max((v for v in versions if v < run), default=None)] if v is not None]
+    if not found:
+        return spark.createDataFrame([], _DAY_TOTALS)
+    return spark.read.schema(_DAY_TOTALS).option("basePath", path).parquet(*found)
+
+
 def refresh_daily_summary(records: DataFrame, run: int, silver_path: str, summary_path: str) -> DataFrame:
     """Add one run's topic records to silver and replace the daily summary of the ingest days they touch.
 
     Returns the summary rows written. Silver keeps each run in a folder of its own, so a run that is repeated,
-    after a crash say, replaces its rows. Records that the silver rule drops touch no day; ticks without an
-    ingest day share the null date.
+    after a crash say, replaces its rows. Beside the summary lie the price totals of each day after each run that touched it: a run
+    merges its own into the newest ones and reads no earlier ticks. Records that the silver rule drops touch no day; ticks
+    without an ingest day share the null date.
     """
-    spark = records.sparkSession
-    silver_records(records).write.mode("overwrite").partitionBy("ingest_day").parquet(f"{silver_path}/run={run}")
-    silver = spark.read.schema(T.StructType([*DAILY_SILVER_SCHEMA, T.StructField("run", T.IntegerType())])).parquet(silver_path)
-    # One value per day of this run; as literals they leave all other days' folders unread.
-    days = [r.ingest_day for r in silver.where(F.col("run") == run).select("ingest_day").distinct().collect()]
-
-    def touched(day: str):
-        return F.col(day).isin([d for d in days if d]) | (F.col(day).isNull() & F.lit(None in days))
-
-    summarize_by_day(silver.where(touched("ingest_day")), F.col("ingest_day")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("date").parquet(summary_path)
-    return read_daily_summary(spark, summary_path).where(touched("date"))
+    spark, totals_path = records.sparkSession, f"{summary_path.rstrip('/')}_totals"
+    added = f"{silver_path}/run={run}"
+    silver_records(records).write.mode("overwrite").partitionBy("ingest_day").parquet(added)
+    days = [name for name in list_names(spark, added) if name.startswith(_DAY)]
+    if not days:
+        return spark.createDataFrame([], DAILY_SUMMARY_SCHEMA)
+    keys = ["ingest_day", "symbol"]
+    names = [*keys, *(c.split()[0] for c in TOTALS.split(", "))]
+    new = price_totals(spark.read.schema(DAILY_SILVER_SCHEMA).parquet(added), keys)
+    merged = merge_totals(new.select(names).union(_earlier_totals(spark, totals_path, days, run).select(names)), keys)
+    replace = {"partitionOverwriteMode": "dynamic"}
+    merged.withColumn("upto", F.lit(run)).write.mode("overwrite").options(**replace).partitionBy("ingest_day", "upto").parquet(totals_path)
+    current = _earlier_totals(spark, totals_path, days, run + 1).withColumnRenamed("ingest_day", "date")
+    summary_of_totals(current).write.mode("overwrite").options(**replace).partitionBy("date").parquet(summary_path)
+    written = [f"{summary_path}/date={day[len(_DAY):]}" for day in days]
+    names = DAILY_SUMMARY_SCHEMA.fieldNames()
+    return spark.read.schema(DAILY_SUMMARY_SCHEMA).option("basePath", summary_path).parquet(*written).select(*names)
 
 
 def read_daily_summary(spark: SparkSession, summary_path: str) -> DataFrame:
