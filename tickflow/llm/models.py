@@ -11,32 +11,60 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.llm.language import ByteNetwork, fit_language
+from tickflow.llm.names import free_name
 from tickflow.llm.quality import QualityModel, fit_quality
 from tickflow.llm.toxicity import ToxicityModel, fit_toxicity
 
 SAMPLE_ROWS = 4500
-# Characters of a sampled text that a model learns from; scoring always reads whole texts.
-SAMPLE_CHARS = 20_000
+# Characters that the sample of a model may hold in all. Beyond that its longest texts give evenly spread pieces.
+SAMPLE_CHARS = 24_000_000
+_PIECE_CHARS = 500
 UNKNOWN_LANGUAGE = "und"
 _ROWS_AT_ONCE = 128
 _LETTER = regex.compile(r"\p{L}")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int | None = SAMPLE_ROWS) -> tuple[list[str], list]:
-    """Texts and labels of at most ``rows`` rows of ``labels`` (doc_id, ``label``) with a label, joined to ``docs``."""
+def _spread(text: Column, chars: Column) -> Column:
+    """``text`` if it has at most ``chars`` characters, else pieces of it from start to end that have about as many."""
+    pieces = F.greatest(F.lit(2), F.floor(chars / _PIECE_CHARS)).cast("int")
+    # The first piece starts the text and the last one ends it.
+    start = lambda i: F.floor(i * (F.length(text) - _PIECE_CHARS) / (pieces - 1)).cast("int") + 1
+    taken = F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: F.substring(text, start(i), F.lit(_PIECE_CHARS)))
+    return F.when(F.length(text) <= F.greatest(chars, F.lit(2 * _PIECE_CHARS)), text).otherwise(F.array_join(taken, "\n"))
+
+
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS
+) -> tuple[list[str], list]:
+    """Texts and labels of at most ``rows`` rows of ``labels`` (doc_id, ``label``) with a label, joined to ``docs``.
+
+    Texts are whole while the sample has at most ``chars`` characters. In a larger one every text may keep the same number of
+    characters, at least ``chars`` / ``rows``, and those that are longer give pieces spread over all of their length.
+    """
     known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("_label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("_text"))
-    found = texts.join(F.broadcast(chosen), "doc_id").limit(rows).collect()
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.col("text").alias("_text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").limit(rows)
+    sizes = sorted(r[0] for r in sample.select(F.length("_text")).collect())
+    found = sample.select("doc_id", _spread(F.col("_text"), F.lit(_fair_share(sizes, chars))).alias("_text"), "_label").collect()
     found.sort(key=lambda r: (r.doc_id * 2654435761 % 2**32, r._text) if isinstance(r.doc_id, int) else (0, r._text))
     return [r._text for r in found], [r._label for r in found]
 
 
+def _fair_share(sizes: list[int], total: int) -> int:
+    """The greatest size to which all of the ascending ``sizes`` must be cut to add up to ``total`` at most."""
+    for at, size in enumerate(sizes):
+        if size * (len(sizes) - at) > total:
+            return total // (len(sizes) - at)
+        total -= size
+    return max(sizes, default=0)
+
+
 def _scored(docs: DataFrame, keep: list[str], fields: list[T.StructField], score: Callable[[list], list[pa.Array]]) -> DataFrame:
     """The ``keep`` columns of ``docs`` and the arrays that ``score`` gives for lists of texts."""
     names = [f.name for f in fields]
@@ -49,7 +77,7 @@ def _scored(docs: DataFrame, keep: list[str], fields: list[T.StructField], score
                 yield pa.RecordBatch.from_arrays([*rows.columns[1:], *score(rows.column(0).to_pylist())], names=[*keep, *names])
 
     schema = T.StructType([*(docs.schema[c] for c in keep), *fields])
-    return docs.select(F.col("text").alias("_scored_text"), *keep).mapInArrow(convert, schema)
+    return docs.select(F.col("text").alias(free_name(docs, "_scored_text")), *keep).mapInArrow(convert, schema)
 
 
 def quality_model(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
@@ -81,8 +109,10 @@ def language_model(docs: DataFrame, rows: int = SAMPLE_ROWS) -> ByteNetwork | No
     return fit_language(texts, labels) if texts else None
 
 
-def predict_language(docs: DataFrame, model: ByteNetwork | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``keep``, ``lang_pred`` and ``lang_score``; texts that are null or have no letter are ``und`` with score 0."""
+def predict_language(
+    docs: DataFrame, model: ByteNetwork | None, keep: tuple[str, ...] = ("doc_id",), names: tuple[str, str] = ("lang_pred", "lang_score")
+) -> DataFrame:
+    """``keep``, the language and its score under ``names``; texts that are null or have no letter are ``und`` with score 0."""
 
     def predict(texts: list[str | None]) -> list[pa.Array]:
         if model is None:
@@ -94,5 +124,5 @@ def predict_language(docs: DataFrame, model: ByteNetwork | None, keep: tuple[str
             pa.array([float(x) if ok else 0.0 for x, ok in zip(scores, written)], pa.float64()),
         ]
 
-    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]
+    fields = [T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())]
     return _scored(docs, list(keep), fields, predict)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.llm.names import free_name
 from tickflow.llm.spans import no_spans, spans_of_kind
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -103,7 +104,8 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Of overlapping spans the first is replaced, and what a later one adds beyond it.
     """
-    spans, text = F.col("_personal_data"), F.col(text_col)
+    working = free_name(docs, "_personal_data")
+    spans, text = F.col(working), F.col(text_col)
     nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def replace(state: Column, span: Column) -> Column:
@@ -116,5 +118,5 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
     redacted = F.aggregate(by_start, nothing, replace, lambda state: F.concat(state["done"], F.substr(text, state["at"] + 1)))
-    found = docs.select("*", F.when(text.isNotNull(), personal_data_spans(text)).otherwise(no_spans()).alias("_personal_data"))
-    return found.withColumn(text_col, F.when(F.size(spans) > 0, redacted).otherwise(text)).drop("_personal_data")
+    found = docs.select("*", F.when(text.isNotNull(), personal_data_spans(text)).otherwise(no_spans()).alias(working))
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, redacted).otherwise(text)).drop(working)

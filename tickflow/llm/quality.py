@@ -15,7 +15,7 @@ import zstandard
 _BLOCK_BYTES = 1024
 _LEVEL = 6
 _DICTIONARY_BYTES = 384 * 1024
-_SHARE_CHARS = 256
+_PIECE_CHARS = 256
 
 
 @dataclass
@@ -50,8 +50,18 @@ class QualityModel:
 
 
 def _material(texts: list[str]) -> bytes:
-    """The starts of as many texts as fill a dictionary."""
-    return "\n".join(t[:_SHARE_CHARS] for t in texts[: 2 * _DICTIONARY_BYTES // _SHARE_CHARS]).encode()[:_DICTIONARY_BYTES] or b"\n" * 8
+    """A dictionary filled with pieces of all texts: one of each in turn, from places spread over its whole length."""
+    left = [(i, [t[at : at + _PIECE_CHARS] for at in range(0, len(t), _PIECE_CHARS)]) for i, t in enumerate(texts) if t]
+    taken, size = [], 0
+    while left and size < _DICTIONARY_BYTES:
+        for i, pieces in left:
+            # Steps of the golden ratio spread the places of successive texts and turns evenly.
+            taken.append(pieces.pop(int((i + len(pieces)) * 0.6180339887498949 % 1 * len(pieces))))
+            size += len(taken[-1].encode()) + 1
+            if size >= _DICTIONARY_BYTES:
+                break
+        left = [(i, pieces) for i, pieces in left if pieces]
+    return "\n".join(taken).encode()[:_DICTIONARY_BYTES] or b"\n" * 8
 
 
 def fit_quality(texts: list[str], labels: list[int]) -> QualityModel:
