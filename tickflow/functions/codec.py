@@ -58,8 +58,10 @@ def json_number(value: Column, text: Column, name: str) -> Column:
 
     A variant keeps no sign of zero, so that is looked up in ``text``, where the number belongs to the field ``name``.
     """
-    number = F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.variant_get(value, "$", "double"))
-    return F.when((number == 0) & text.rlike(rf'"{name}"\s*:\s*-'), F.lit(-0.0)).otherwise(number)
+    kind = F.schema_of_variant(value)
+    is_number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    number = F.variant_get(value, "$", "double")
+    return F.when(is_number & (number == 0) & text.rlike(rf'"{name}"\s*:\s*-'), F.lit(-0.0)).when(is_number, number)
 
 
 def parse_tick_json(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.codec import encode_tick_value, fence_holds, parse_fence, parse_tick_json, typed_tick_fields
+from tickflow.schemas import TICK_FIELDS
 
 _TEXT = "_json_text"
 _PARSED = "_json_parsed"
@@ -26,7 +27,9 @@ def _decode_text(df: DataFrame, text: Column, keep: list[str], utf8_checked: boo
     readable = fence_holds(F.col(_FENCE))
     if utf8_checked:
         readable = readable & F.is_valid_utf8(t)
-    return staged.select(*keep, *typed_tick_fields(F.col(_PARSED), t, readable))
+    typed = staged.select(*keep, *typed_tick_fields(F.col(_PARSED), t, readable), parse_fence().alias(_FENCE))
+    # A second fence: later conditions compare the finished fields instead of checking their JSON types again.
+    return typed.select(*keep, *[F.when(fence_holds(F.col(_FENCE)), F.col(name)).alias(name) for name in TICK_FIELDS])
 
 
 def decode_tick_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
