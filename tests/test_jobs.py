@@ -3,12 +3,15 @@
 import math
 import os
 
+import pytest
+
 from tests.helpers import assert_same_rows
 from tickflow.operators import daily, envelopes
 from tickflow.plans import jobs
 from tickflow.plans import queries as q
 from tickflow.schemas import DAILY_SUMMARY_SCHEMA
 from tickflow.sources.jdbc import ChangelogAppender, derby_target, replace_table
+from tickflow.sources.tables import read_named
 
 
 def write_landing(folder, partition, lines):
@@ -100,3 +103,17 @@ def test_inferred_bronze_schema_turns_prices_into_text(spark, workdir):
     explicit = read_bronze(spark, landing)
     assert dict(explicit.dtypes)["price_usd"] == "double"
     assert explicit.count() == len(LINES)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        q.bronze_landing_job, q.topic_to_daily_summary, q.frames_to_daily_summary, q.bronze_compaction_job, q.stream_alert_job, q.alert_delivery_job,
+        q.alert_state_history_job, q.period_summary_job, q.late_data_report, q.moving_average_repair_job, q.bronze_field_census,
+    ],
+)
+def test_jobs_run_on_empty_tables(spark, sf001, tmp_path_factory, job):
+    folder = str(tmp_path_factory.getbasetemp() / "empty_tables")
+    for name in ("tick_topic", "ticker_frames", "bronze_lines", "alert_state"):
+        read_named(spark, sf001, name).limit(0).write.mode("ignore").parquet(f"{folder}/{name}.parquet")
+    assert job(spark, folder).count() == 0
