@@ -7,9 +7,10 @@ from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickflow.operators.sizing import broadcast_if_small
-from tickflow.sources import jdbc, landing, webhook
+from tickflow.sources import jdbc, landing, small_files, webhook
 from tickflow.session import run_folder
 from tickflow.sources.topic import FileTopic, KafkaTopic
 from tickflow.sources.webhook import WebhookSender
@@ -140,3 +141,34 @@ def test_a_side_above_the_limit_is_joined_by_shuffle(spark):
         joined = left.join(side, "id")
         assert ("strategy=broadcast" in joined._jdf.queryExecution().logical().toString()) is marked
         assert joined.count() == 10
+
+
+def test_small_files_land_once_without_a_list_of_them(spark, workdir):
+    """Made-up values, one of them not UTF-8; the second delivery of a batch changes nothing."""
+    topic = FileTopic(spark, f"{workdir}/topic", partitions=2)
+    values = [f"v{i}".encode() for i in range(100)] + [b"", b"a\nb", b"\xff"]
+
+    def land():
+        landing.start_landing(topic.read_stream(), f"{workdir}/bronze", f"{workdir}/ckpt", max_records_per_file=3, writer_tasks=2).awaitTermination()
+        return landing.read_landed_lines(spark, f"{workdir}/bronze").select("partition", F.col("line").cast("binary")).collect()
+
+    for k in (1, 2):
+        topic.append(spark.createDataFrame([(None, v) for v in values], "key binary, value binary").repartition(4))
+        landed = land()
+        assert sorted(bytes(r.line) for r in landed) == sorted(values * k)
+        assert {r.partition for r in landed} == {0, 1}
+    again = spark.createDataFrame([("v0", 0), ("v1", 1)], "value string, partition int")
+    small_files.SmallFiles(f"{workdir}/bronze", 3)(again, 0)
+    assert len(land()) == 2 * len(values)
+    files = [os.path.join(d, name) for d, _, names in os.walk(f"{workdir}/bronze") for name in names]
+    assert all(f.endswith(".txt") and 1 <= open(f, "rb").read().count(b"\n") <= 3 for f in files)
+    assert all("/partition=" in f for f in files)
+    assert sum(open(f, "rb").read().count(b"\n") for f in files) == 2 * len(values)
+
+
+def test_a_zone_of_small_files_goes_on_under_another_limit(spark, workdir):
+    topic = FileTopic(spark, f"{workdir}/topic")
+    for k, per_file in enumerate((3, None, 3)):
+        topic.append(spark.range(10 * k, 10 * k + 10).selectExpr("CAST(NULL AS BINARY) AS key", "CAST(CAST(id AS STRING) AS BINARY) AS value"))
+        landing.start_landing(topic.read_stream(), f"{workdir}/bronze", f"{workdir}/ckpt", max_records_per_file=per_file).awaitTermination()
+    assert sorted(int(r.line) for r in landing.read_landed_lines(spark, f"{workdir}/bronze").collect()) == list(range(30))
